@@ -1,0 +1,24 @@
+"""Size-checked broadcasting.
+
+A join side is broadcast only after counting it: below the limit every
+executor gets a copy and the other side is never shuffled; above it the
+plan keeps Spark's shuffle join, so nothing unbounded is ever broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow key table (a path or a few short keys) that fit in an
+# executor's broadcast budget with room to spare.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Cache ``df``, count it, and mark it for broadcast when it holds at
+    most ``max_rows`` rows; otherwise return it unmarked."""
+    df = df.cache()
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
