@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratus.functions.documents import first_description, is_corrupt, parse_documents
+
+__all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
+           "first_entry_per_time", "explode_first_entries", "forecast_fields",
+           "project_forecasts", "flatten_forecasts", "forecast_only",
+           "parse_documents", "is_corrupt"]
 from stratus.functions.naming import name_fetched_at
 from stratus.functions.time import epoch_to_text
 from stratus.functions.units import kelvin_to_celsius

@@ -141,3 +141,46 @@ def snapshot_freshness_per_city(store: DataFrame, cities: DataFrame) -> DataFram
     age = (F.unix_micros(store_newest) - F.unix_micros("last_fetched_at")) / F.lit(3_600_000_000.0)
     return joined.select("city_id", "city", "last_fetched_at",
                          F.when(F.col("last_fetched_at").isNotNull(), age).alias("age_hours"))
+
+
+def conformance_status(parsed: DataFrame, text_col: str = "content") -> DataFrame:
+    """Add ``status``: 'invalid_json' when the text is not one JSON object,
+    'type_mismatch' when a read field has the wrong JSON type, 'no_entries'
+    when ``list`` is missing, null or empty, else 'ok'.
+
+    Needs the parsed ``doc``/``is_corrupt`` columns and the original text;
+    the text is tokenised a second time only for corrupt documents.
+    """
+    entries = F.col("doc.list")
+    status = (F.when(F.col("is_corrupt"),
+                     F.when(F.json_object_keys(text_col).isNull(), F.lit("invalid_json"))
+                     .otherwise(F.lit("type_mismatch")))
+              .when(entries.isNull() | (F.size(entries) == 0), F.lit("no_entries"))
+              .otherwise(F.lit("ok")))
+    return parsed.withColumn("status", status)
+
+
+def entry_profile(parsed: DataFrame) -> DataFrame:
+    """Per good document with at least one entry: counts of entries, null
+    entries, entries without time, distinct and repeated times, the time
+    range and the 3-hour slots missing inside it. Array functions on each
+    document; no shuffle."""
+    from stratus.functions.time import epoch_to_text
+    entries = F.col("doc.list")
+    times = F.filter(F.transform(entries, lambda e: e.getField("dt")), lambda t: t.isNotNull())
+    distinct = F.size(F.array_distinct(times))
+    first, last = F.array_min(times), F.array_max(times)
+    good = parsed.where(~F.col("is_corrupt") & entries.isNotNull() & (F.size(entries) > 0))
+    return good.select(
+        "snapshot_name",
+        F.size(entries).alias("entries"),
+        F.size(F.filter(entries, lambda e: e.isNull())).alias("null_entries"),
+        F.size(F.filter(entries, lambda e: e.isNotNull() & e.getField("dt").isNull()))
+        .alias("without_time"),
+        distinct.alias("distinct_times"),
+        (F.size(times) - distinct).alias("repeated_times"),
+        epoch_to_text(first).alias("first_time"),
+        epoch_to_text(last).alias("last_time"),
+        F.when(first.isNotNull(),
+               ((last - first).cast("long") / F.lit(10800)).cast("long") + 1 - distinct)
+        .cast("int").alias("missing_slots"))
