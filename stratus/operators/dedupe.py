@@ -49,10 +49,17 @@ def newest_order() -> list[Column]:
             F.col("pos").asc_nulls_last()]
 
 
-def newest_forecasts(rows: DataFrame) -> DataFrame:
-    """Per city and forecast time, the most recently fetched row."""
+# Rows without lineage can tie on the whole newest order; the data columns
+# then decide, so repeated runs always keep the same row.
+DATA_TIEBREAK = ["temperature_celsius", "pressure", "wind_speed", "description"]
+
+
+def newest_forecasts(rows: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
+    """Per city and forecast time, the most recently fetched row; optional
+    ``tiebreak`` columns (ascending, nulls last) settle full ties."""
     valid = rows.where(F.col("city_name").isNotNull() & F.col("forecast_time").isNotNull())
-    return keep_first(valid, ["city_name", "forecast_time"], newest_order())
+    order = newest_order() + [F.col(c).asc_nulls_last() for c in (tiebreak or [])]
+    return keep_first(valid, ["city_name", "forecast_time"], order)
 
 
 def compact(rows: DataFrame) -> DataFrame:
@@ -63,6 +70,6 @@ def compact(rows: DataFrame) -> DataFrame:
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
-    """Alias of ``newest_forecasts`` for forecast-table rows, whose missing
-    lineage sorts last."""
-    return newest_forecasts(rows).select(*FORECAST_ROW_COLUMNS)
+    """``newest_forecasts`` for forecast-table rows: missing lineage sorts
+    last and full ties are settled by the data columns."""
+    return newest_forecasts(rows, DATA_TIEBREAK).select(*FORECAST_ROW_COLUMNS)
