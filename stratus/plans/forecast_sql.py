@@ -58,7 +58,8 @@ parsed AS (
 
 # One row per list element of the good current documents, with forecast
 # columns and lineage.
-FLATTENED_ROWS = CURRENT_FILES + "," + PARSED_DOCUMENTS.format(source="current_files") + """,
+# Forecast rows of the good documents in ``parsed``.
+ROWS_FROM_PARSED = """
 entries AS (
   SELECT p.snapshot_name, p.path,
          json_extract_string(p.doc, '$.city.name') AS city_name,
@@ -81,10 +82,20 @@ rows AS (
       '(?s)^raw_weather_(.*)_(\\d{4}-\\d{2}-\\d{2}_\\d{6})\\.json$', 2), '%Y-%m-%d_%H%M%S'))
       AS fetched_at,
     pos,
-    e AS entry
+    e AS entry,
+    path
   FROM entries
 )"""
 
+
+def flattened_rows_from(source: str) -> str:
+    """CTEs ending in ``rows``: the forecast rows of ``source``, a relation
+    with ``path, snapshot_name, modification_time, length, content``."""
+    return PARSED_DOCUMENTS.format(source=source) + "," + ROWS_FROM_PARSED
+
+
+FLATTENED_ROWS = CURRENT_FILES + "," + flattened_rows_from("current_files")
+
 _ROWS = "city_name, forecast_time, temperature_celsius, pressure, wind_speed, description, snapshot_name, fetched_at, pos"
 
 FLATTEN_FORECASTS = f"WITH {FLATTENED_ROWS} SELECT {_ROWS} FROM rows"
