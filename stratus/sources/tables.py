@@ -45,22 +45,60 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible store."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _as_store(files: DataFrame) -> DataFrame:
+    name = F.regexp_extract("path", r"/snapshot_name=([^/]+)/[^/]+$", 1)
+    return files.select(
+        "path",
+        F.when(name != "", F.url_decode(name)).alias("snapshot_name"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        F.col("content").cast("string").alias("content"))
+
+
 def read_store_files(spark: SparkSession, root: str) -> DataFrame:
     """A snapshot store kept as JSON files (as ``land_documents`` writes it)
     in the same shape as the store table.
 
-    Each file becomes one row (``wholetext``); the snapshot name comes from
-    its ``snapshot_name=<name>`` folder, null for files outside one. Paths
-    are the file URIs Spark reports.
+    Each file becomes one row; the snapshot name comes from its
+    ``snapshot_name=<name>`` folder, null for files outside one. Zero-byte
+    files are not listed.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .option("wholetext", "true").text(root)
-           .select(F.col("value").alias("content"),
-                   F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_modification_time").alias("modification_time"),
-                   F.col("_metadata.file_size").alias("length")))
-    name = F.regexp_extract("path", r"/snapshot_name=([^/]+)/[^/]+$", 1)
-    return raw.select(
-        "path",
-        F.when(name != "", F.url_decode(name)).alias("snapshot_name"),
-        "modification_time", "length", "content")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(root))
+    return _as_store(files)
+
+
+def stream_store_files(spark: SparkSession, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The JSON-file store as a stream of new files, shaped like the store
+    table."""
+    reader = (spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _as_store(reader.load(root))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files of a table as a stream. ``folder`` holds the table
+    either as ``<name>.parquet`` itself or as files under ``<name>/``; new
+    files that appear there are picked up by later runs."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    single = table_path(folder, name)
+    if is_file(spark, single):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}")
