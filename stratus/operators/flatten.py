@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratus.functions.documents import first_description, is_corrupt, parse_documents
 
 __all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
-           "first_entry_per_time", "explode_first_entries", "forecast_fields",
+           "first_positions_per_time", "explode_first_entries", "forecast_fields",
            "project_forecasts", "flatten_forecasts", "forecast_only",
            "parse_documents", "is_corrupt"]
 from stratus.functions.naming import name_fetched_at
@@ -56,31 +56,35 @@ def explode_entries(parsed: DataFrame, keep: list[str] | None = None) -> DataFra
         F.posexplode(F.col("doc.list")).alias("pos", "entry"))
 
 
-def first_entry_per_time(doc: Column) -> Column:
-    """The document's ``list`` without entries whose ``dt`` already occurred
-    at a lower position (null ``dt`` values count as equal), each element
-    paired with its original position.
+def first_positions_per_time(doc: Column) -> Column:
+    """Positions of the entries of ``doc.list`` that are the first with their
+    ``dt`` (null ``dt`` values count as equal).
 
-    A document holds one city, so this is exactly "lowest position per
-    snapshot, city and forecast time", computed inside the document by an
-    O(n log n) sort of its entries, with no shuffle.
+    Only ``(dt, pos)`` pairs are sorted, O(n log n) per document; an entry
+    is kept when its predecessor in that order has another ``dt``.
     """
-    tagged = F.transform(doc.getField("list"),
-                         lambda e, i: F.struct(e.getField("dt").alias("dt"),
-                                               i.alias("pos"), e.alias("entry")))
-    ordered = F.array_sort(tagged)
-    return F.filter(ordered, lambda x, i: (i == 0) | ~(
-        F.get(ordered, i - 1).getField("dt").eqNullSafe(x.getField("dt"))))
+    return F.transform(doc.getField("list"),
+                       lambda e, i: F.struct(e.getField("dt").alias("dt"), i.alias("pos")))
 
 
 def explode_first_entries(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Like ``explode_entries`` but keeping only the lowest position of each
-    forecast time within its document."""
+    forecast time within its document.
+
+    A document holds one city, so this is exactly "lowest position per
+    snapshot, city and forecast time", computed inside the document with
+    no shuffle.
+    """
     keep = keep or []
-    return (parsed.select(*keep, F.col("doc.city.name").alias("city_name"),
-                          F.explode(first_entry_per_time(F.col("doc"))).alias("x"))
-            .select(*keep, "city_name", F.col("x.pos").alias("pos"),
-                    F.col("x.entry").alias("entry")))
+    sorted_pairs = parsed.select(*keep, F.col("doc"),
+                                 F.array_sort(first_positions_per_time(F.col("doc"))).alias("_pairs"))
+    pairs = F.col("_pairs")
+    firsts = F.filter(pairs, lambda x, i: (i == 0) | ~(
+        F.get(pairs, i - 1).getField("dt").eqNullSafe(x.getField("dt"))))
+    exploded = sorted_pairs.select(*keep, F.col("doc"), F.explode(firsts).alias("x"))
+    return exploded.select(*keep, F.col("doc.city.name").alias("city_name"),
+                           F.col("x.pos").alias("pos"),
+                           F.get(F.col("doc.list"), F.col("x.pos")).alias("entry"))
 
 
 def forecast_fields(entry: Column) -> list[Column]:
