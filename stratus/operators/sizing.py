@@ -16,9 +16,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Cache ``df``, count it, and mark it for broadcast when it holds at
-    most ``max_rows`` rows; otherwise return it unmarked."""
-    df = df.cache()
-    if df.count() <= max_rows:
+    """Count ``df`` (stopping once it exceeds ``max_rows``) and mark it for
+    broadcast when it holds at most ``max_rows`` rows; otherwise return it
+    unmarked. Meant for narrow key tables, which are cheap to compute again
+    in the query that uses them, so nothing is cached."""
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -33,3 +33,17 @@ def test_chosen_file_filter_reaches_scan(spark, sf_small):
 def test_current_files_broadcasts_replaced_paths(spark, sf_small):
     plan = _plan(forecast_jobs.flatten_forecasts(spark, sf_small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_current_files_same_on_shuffle_path(spark, data_root):
+    from stratus.operators import store as st
+    store = read_store(spark, f"{data_root}/odd")
+    small = sorted(r.path for r in st.current_files(store).select("path").collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = st.current_files(store, max_broadcast_rows=0)
+        assert "Broadcast" not in _plan(big)
+        assert sorted(r.path for r in big.select("path").collect()) == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
