@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA
+from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, RAW_DOCUMENT_SCHEMA
+
+TYPES_OK = "_types_ok"
+_NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -15,7 +18,8 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_documents(text: Column | str, schema=DOCUMENT_SCHEMA) -> Column:
-    """JSON text -> struct with the declared schema.
+    """JSON text -> struct with the typed schema, as a Column (the jobs use
+    ``with_documents``, which also checks text and number leaves).
 
     A document that is not one JSON object, or whose read fields have the
     wrong JSON type (an integer written with a decimal point, an object in
@@ -25,16 +29,71 @@ def parse_documents(text: Column | str, schema=DOCUMENT_SCHEMA) -> Column:
     return F.from_json(_col(text), schema, _PARSE_OPTIONS)
 
 
+def _is_text(v: Column) -> Column:
+    return v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")
+
+
+def _is_number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    return v.isNull() | t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+
+
+def types_ok(raw: Column | str) -> Column:
+    """Whether every text leaf of a document read with
+    ``RAW_DOCUMENT_SCHEMA`` holds a JSON string (or null) and every number
+    leaf a JSON number (or null). The typed reader already enforces the
+    other read fields (integers, objects, arrays)."""
+    r = _col(raw)
+
+    def entry_ok(e: Column) -> Column:
+        return e.isNull() | (
+            _is_number(e.getField("main").getField("temp"))
+            & _is_number(e.getField("wind").getField("speed"))
+            & F.coalesce(F.forall(e.getField("weather"), lambda w: w.isNull() | _is_text(
+                w.getField("description"))), F.lit(True)))
+
+    return (_is_text(r.getField("city").getField("name"))
+            & F.coalesce(F.forall(r.getField("list"), entry_ok), F.lit(True)))
+
+
+def text_value(v: Column) -> Column:
+    """A VARIANT text leaf as a string."""
+    return F.variant_get(v, "$", "string")
+
+
+def number_value(v: Column) -> Column:
+    """A VARIANT number leaf as a double."""
+    return F.variant_get(v, "$", "double")
+
+
+def with_documents(df, text_col: str, out_col: str = "doc"):
+    """Add ``out_col``: the text parsed once with ``RAW_DOCUMENT_SCHEMA``,
+    plus a ``_types_ok`` field from the JSON-type check. Read text and
+    number leaves with ``text_value`` / ``number_value``.
+
+    The parse runs inside a one-element ``inline`` generator. Filters on
+    the document (say, dropping corrupt ones) cannot be pushed beneath a
+    generator, so the optimizer never copies the expensive ``from_json``
+    into each reference of the document: every text is parsed once.
+    """
+    parsed_doc = F.from_json(F.col(text_col), RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
+    raw = df.select("*", F.inline(F.array(F.struct(parsed_doc.alias(out_col)))))
+    doc = F.col(out_col)
+    return raw.withColumn(out_col, F.when(doc.isNotNull(), doc.withField(TYPES_OK, types_ok(doc))))
+
+
 def is_corrupt(doc: Column | str) -> Column:
-    """True for a document that failed to parse with the declared schema."""
+    """True for a document that is not one JSON object or whose read fields
+    have the wrong JSON type."""
     d = _col(doc)
-    return d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
+    return (d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
+            | ~F.coalesce(d.getField(TYPES_OK), F.lit(True)))
 
 
 def first_description(weather: Column | str) -> Column:
     """Description of the first condition; null for a null or empty array or
-    a null first element."""
-    return F.get(_col(weather), 0).getField("description")
+    a null first element. Text is kept exactly."""
+    return text_value(F.get(_col(weather), 0).getField("description"))
 
 
 def has_keys(text: Column | str) -> Column:

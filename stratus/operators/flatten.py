@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stratus.functions.documents import first_description, is_corrupt, parse_documents
+from stratus.functions.documents import (first_description, is_corrupt, number_value,
+                                         parse_documents, text_value, with_documents)
 
 __all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
            "first_positions_per_time", "explode_first_entries", "forecast_fields",
@@ -28,7 +29,7 @@ from stratus.schema import FORECAST_COLUMNS, FORECAST_ROW_COLUMNS
 def parse_store(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``is_corrupt``; the text column
     is dropped so later stages carry only parsed fields."""
-    return (docs.withColumn("doc", parse_documents(text_col))
+    return (with_documents(docs, text_col)
             .withColumn("is_corrupt", is_corrupt("doc"))
             .drop(text_col))
 
@@ -52,7 +53,7 @@ def explode_entries(parsed: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = keep or []
     return parsed.select(
         *keep,
-        F.col("doc.city.name").alias("city_name"),
+        text_value(F.col("doc.city.name")).alias("city_name"),
         F.posexplode(F.col("doc.list")).alias("pos", "entry"))
 
 
@@ -82,7 +83,7 @@ def explode_first_entries(parsed: DataFrame, keep: list[str] | None = None) -> D
     firsts = F.filter(pairs, lambda x, i: (i == 0) | ~(
         F.get(pairs, i - 1).getField("dt").eqNullSafe(x.getField("dt"))))
     exploded = sorted_pairs.select(*keep, F.col("doc"), F.explode(firsts).alias("x"))
-    return exploded.select(*keep, F.col("doc.city.name").alias("city_name"),
+    return exploded.select(*keep, text_value(F.col("doc.city.name")).alias("city_name"),
                            F.col("x.pos").alias("pos"),
                            F.get(F.col("doc.list"), F.col("x.pos")).alias("entry"))
 
@@ -92,9 +93,10 @@ def forecast_fields(entry: Column) -> list[Column]:
     a missing or null parent gives a null leaf."""
     return [
         epoch_to_text(entry.getField("dt")).alias("forecast_time"),
-        kelvin_to_celsius(entry.getField("main").getField("temp")).alias("temperature_celsius"),
+        kelvin_to_celsius(number_value(entry.getField("main").getField("temp")))
+        .alias("temperature_celsius"),
         entry.getField("main").getField("pressure").alias("pressure"),
-        entry.getField("wind").getField("speed").alias("wind_speed"),
+        number_value(entry.getField("wind").getField("speed")).alias("wind_speed"),
         first_description(entry.getField("weather")).alias("description"),
     ]
 

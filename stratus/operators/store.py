@@ -184,3 +184,28 @@ def entry_profile(parsed: DataFrame) -> DataFrame:
         F.when(first.isNotNull(),
                ((last - first).cast("long") / F.lit(10800)).cast("long") + 1 - distinct)
         .cast("int").alias("missing_slots"))
+
+
+def unloaded_snapshots(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Current files whose snapshot name has no row in the forecast table's
+    lineage: what the next load still has to bring in. The table side is
+    reduced to its distinct names (partial aggregation) before the join."""
+    loaded = (history.where(F.col("snapshot_name").isNotNull())
+              .select("snapshot_name").distinct())
+    return (current.select("snapshot_name", "path", "modification_time", "length")
+            .join(loaded, "snapshot_name", "left_anti"))
+
+
+def restored_snapshot_changes(store: DataFrame) -> DataFrame:
+    """Names stored more than once: how many copies, how many different
+    contents (by a 64-bit hash, so the content itself never moves), and the
+    first and last write."""
+    return (store.where(F.col("snapshot_name").isNotNull())
+            .select("snapshot_name", "modification_time",
+                    F.xxhash64("content").alias("content_hash"))
+            .groupBy("snapshot_name")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("content_hash").alias("distinct_contents"),
+                 F.min("modification_time").alias("first_written"),
+                 F.max("modification_time").alias("last_written"))
+            .where("copies > 1"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.documents import number_value, text_value
 from stratus.operators import audit, dedupe, flatten, store as st
 from stratus.sources.tables import read_store
 
@@ -61,7 +62,7 @@ def epoch_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def kelvin_to_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's Kelvin temperature and its Celsius value."""
     from stratus.functions.units import kelvin_to_celsius as k2c
-    temp = F.col("entry.main.temp")
+    temp = number_value(F.col("entry.main.temp"))
     e = _entries(spark, data_dir).where(F.col("entry").isNotNull() & temp.isNotNull())
     return e.select("snapshot_name", "pos", temp.alias("temp_kelvin"),
                     k2c(temp).alias("temperature_celsius"))
@@ -117,4 +118,4 @@ def all_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("snapshot_name", "pos", "cond_pos",
                     F.col("cond.id").try_cast("bigint").alias("condition_id"),
                     F.col("cond.main").alias("condition_main"),
-                    F.col("cond.description").alias("description"))
+                    text_value(F.col("cond.description")).alias("description"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.functions.documents import with_documents
 from stratus.functions.naming import name_city, snapshot_name
 from stratus.functions.time import utc_date
 from stratus.operators import audit, dedupe, fetch, flatten, store as st
@@ -218,7 +219,7 @@ def quarantine_corrupt_snapshots(spark: SparkSession, data_dir: str,
     and their number."""
     quarantine_root = quarantine_root or fresh_folder(spark, "quarantine")
     store = read_store(spark, data_dir)
-    parsed = store.withColumn("doc", flatten.parse_documents("content"))
+    parsed = with_documents(store, "content")
     parsed = st.conformance_status(parsed.withColumn("is_corrupt", flatten.is_corrupt("doc")))
     bad = (parsed.where(F.col("status").isin("invalid_json", "type_mismatch"))
            .select("path", "snapshot_name", "modification_time", "length",

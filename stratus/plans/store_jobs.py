@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.documents import text_value, with_documents
 from stratus.operators import flatten, store as st
 from stratus.sources.tables import read_cities, read_store
 
@@ -56,7 +57,7 @@ def read_snapshots_counted(spark: SparkSession, data_dir: str):
     entries = F.col("doc.list")
     report = parsed.select(
         "path", "snapshot_name", "is_corrupt",
-        F.when(good, F.col("doc.city.name")).alias("city_name"),
+        F.when(good, text_value(F.col("doc.city.name"))).alias("city_name"),
         F.when(good, F.col("doc.city.id").try_cast("bigint")).alias("city_id"),
         F.when(good & entries.isNotNull(), F.size(entries)).alias("entry_count"))
     return report, obs
@@ -64,7 +65,7 @@ def read_snapshots_counted(spark: SparkSession, data_dir: str):
 
 def schema_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_store(spark, data_dir)
-    parsed = store.withColumn("doc", flatten.parse_documents("content"))
+    parsed = with_documents(store, "content")
     parsed = parsed.withColumn("is_corrupt", flatten.is_corrupt("doc"))
     return st.conformance_status(parsed).select("path", "snapshot_name", "status")
 
@@ -72,3 +73,16 @@ def schema_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_entry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratus.plans.forecast_jobs import current_documents
     return st.entry_profile(current_documents(spark, data_dir))
+
+
+def unloaded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stored snapshots not yet present in the forecast table."""
+    from stratus.sources.tables import read_history
+    return st.unloaded_snapshots(st.current_files(read_store(spark, data_dir)),
+                                 read_history(spark, data_dir))
+
+
+def restored_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot names stored more than once and whether their content
+    changed."""
+    return st.restored_snapshot_changes(read_store(spark, data_dir))

@@ -85,3 +85,15 @@ SELECT snapshot_name,
   strftime(make_timestamp(max(dt) * 1000000), '%Y-%m-%d %H:%M:%S') AS last_time,
   CAST((max(dt) - min(dt)) // 10800 + 1 - count(DISTINCT dt) AS INTEGER) AS missing_slots
 FROM timed GROUP BY snapshot_name"""
+
+UNLOADED_SNAPSHOTS = """WITH current_files AS (
+  SELECT * FROM forecast_snapshots WHERE snapshot_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_name ORDER BY modification_time DESC, path) = 1)
+SELECT snapshot_name, path, modification_time, length FROM current_files c
+WHERE NOT EXISTS (SELECT 1 FROM forecast_history h WHERE h.snapshot_name = c.snapshot_name)"""
+
+RESTORED_SNAPSHOT_CHANGES = """SELECT snapshot_name, count(*) AS copies,
+  count(DISTINCT md5(content)) AS distinct_contents,
+  min(modification_time) AS first_written, max(modification_time) AS last_written
+FROM forecast_snapshots WHERE snapshot_name IS NOT NULL
+GROUP BY snapshot_name HAVING count(*) > 1"""

@@ -41,6 +41,34 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
+# The reader's view of a document: leaves whose JSON type Spark's typed
+# reader cannot enforce (text fields accept numbers, number fields accept
+# quoted "NaN") are read as VARIANT and checked, then cast.
+RAW_CONDITION = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("main", T.StringType()),
+    T.StructField("description", T.VariantType()),
+])
+
+RAW_ENTRY = T.StructType([
+    T.StructField("dt", T.LongType()),
+    T.StructField("main", T.StructType([
+        T.StructField("temp", T.VariantType()),
+        T.StructField("pressure", T.LongType()),
+    ])),
+    T.StructField("wind", T.StructType([T.StructField("speed", T.VariantType())])),
+    T.StructField("weather", T.ArrayType(RAW_CONDITION)),
+])
+
+RAW_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("city", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("name", T.VariantType()),
+    ])),
+    T.StructField("list", T.ArrayType(RAW_ENTRY)),
+    T.StructField(CORRUPT_COLUMN, T.StringType()),
+])
+
 FORECAST_COLUMNS = [
     "city_name", "forecast_time", "temperature_celsius", "pressure",
     "wind_speed", "description",

@@ -41,6 +41,11 @@ CORRUPT = [
     '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200}',
     '{"city": {"name": "Beta"}, "list": {"dt": 1}}',
     '{"city": "Beta", "list": []}',
+    '{"city": {"name": 42}, "list": [{"dt": 1704067200}]}',
+    '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "weather": [{"description": 7}]}]}',
+    '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "main": {"temp": "NaN"}}]}',
+    '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "wind": {"speed": true}}]}',
+    '{"city": {"name": "Beta"}, "list": [{"dt": "1704067200"}]}',
 ]
 EMPTY = ['{"city": {"name": "Gamma"}, "list": []}', '{"city": {"name": "Gamma"}}',
          '{"cod": "404", "message": "city not found"}']
@@ -81,7 +86,7 @@ def test_edge_document_counts_and_dedupe(spark):
 
 
 def test_corrupt_and_empty_documents_give_no_rows(spark):
-    docs = [(f"raw_weather_beta_2024-01-0{i + 1}_000000.json", c) for i, c in enumerate(CORRUPT)]
+    docs = [(f"raw_weather_beta_2024-01-{i + 1:02d}_000000.json", c) for i, c in enumerate(CORRUPT)]
     docs += [(f"raw_weather_gamma_2024-01-0{i + 1}_000000.json", c) for i, c in enumerate(EMPTY)]
     parsed = flatten.parse_store(_store(spark, docs))
     flags = {r.snapshot_name: r.is_corrupt for r in parsed.select("snapshot_name", "is_corrupt").collect()}

@@ -20,6 +20,8 @@ CASES = [
     (jobs.read_snapshots, sql.READ_SNAPSHOTS),
     (jobs.schema_conformance_report, sql.SCHEMA_CONFORMANCE_REPORT),
     (jobs.snapshot_entry_profile, sql.SNAPSHOT_ENTRY_PROFILE),
+    (jobs.unloaded_snapshots, sql.UNLOADED_SNAPSHOTS),
+    (jobs.restored_snapshot_changes, sql.RESTORED_SNAPSHOT_CHANGES),
 ]
 
 
