@@ -103,15 +103,43 @@ def compact_history(spark: SparkSession, target: str, fmt: str = "parquet") -> D
                                fresh_folder(spark, "compact-staging"), fmt)
 
 
+MAX_LISTED_DATES = 10_000
+
+
 def merge_newest_forecasts(spark: SparkSession, data_dir: str, target: str,
                            fmt: str = "parquet") -> DataFrame:
     """Upsert the current snapshots' rows into the table so that each city
     and forecast time keeps only its newest row; merging again changes
-    nothing. One shuffle on (city, forecast time) over table and batch."""
-    table = sinks.read_target(spark, target, fmt).select(*FORECAST_ROW_COLUMNS)
+    nothing. Rows with a null city or forecast time are dropped.
+
+    The merged table is kept partitioned by ``forecast_date`` (the first
+    ten characters of ``forecast_time``). The first merge of a table in any
+    other layout merges it whole, stages the result and replaces the table
+    with it in that layout. Later merges are partition-wise: only the dates
+    the batch touches are read (a partition filter) and overwritten, so a
+    daily merge costs the few dates it forecasts, not the whole table.
+    """
     batch = forecast_jobs.dedupe_forecasts(spark, data_dir)
-    merged = dedupe.newest_per_key(table.unionByName(batch))
-    return sinks.replace_table(merged, target, fresh_folder(spark, "merge-staging"), fmt)
+    table = sinks.read_target(spark, target, fmt)
+    forecast_date = F.substring("forecast_time", 1, 10)
+    if "forecast_date" not in table.columns:
+        merged = dedupe.newest_per_key(table.select(*FORECAST_ROW_COLUMNS).unionByName(batch))
+        staged = sinks.replace_table(merged.withColumn("forecast_date", forecast_date), target,
+                                     fresh_folder(spark, "merge-staging"), fmt, ["forecast_date"])
+        return staged.select(*FORECAST_ROW_COLUMNS)
+    dates = batch.where(F.col("forecast_time").isNotNull()).select(
+        forecast_date.alias("forecast_date")).distinct()
+    listed = [r[0] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
+    if len(listed) <= MAX_LISTED_DATES:
+        touched = table.where(F.col("forecast_date").isin(listed))
+    else:
+        touched = table.join(dates, "forecast_date", "left_semi")
+    merged = dedupe.newest_per_key(touched.select(*FORECAST_ROW_COLUMNS).unionByName(batch))
+    sinks.overwrite_partitions(merged.withColumn("forecast_date", forecast_date), target,
+                               ["forecast_date"], fmt)
+    return (sinks.read_target(spark, target, fmt)
+            .where(F.col("city_name").isNotNull() & F.col("forecast_time").isNotNull())
+            .select(*FORECAST_ROW_COLUMNS))
 
 
 def backfill_forecast_table(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -93,8 +93,8 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str],
     else:
         _ensure_database(df.sparkSession, target)
         if df.sparkSession.catalog.tableExists(target):
-            df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            df.select(*df.sparkSession.table(target).columns).write.insertInto(target, overwrite=True)
+            (df.select(*df.sparkSession.table(target).columns).write
+             .option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True))
         else:
             writer.saveAsTable(target)
 

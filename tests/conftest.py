@@ -24,8 +24,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from stratus.session import build_session
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8",
-                                              "spark.driver.memory": "4g"})
+                                              "spark.driver.memory": "4g",
+                                              "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

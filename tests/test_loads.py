@@ -66,6 +66,27 @@ def test_merge_is_idempotent(spark, sf_small, scratch):
     assert len(keys) == len(set(keys))
 
 
+def test_partitioned_merge_rewrites_only_touched_dates(spark, sf_small, duck_small, scratch):
+    import glob
+    target = _copy_history(spark, sf_small, f"{scratch}/table")
+    merged = load_jobs.merge_newest_forecasts(spark, sf_small, target)
+    sql = f"""WITH {DEDUPED_ROWS},
+    everything AS (SELECT {ROWS} FROM forecast_history UNION ALL SELECT {ROWS} FROM rows)
+    SELECT {ROWS} FROM everything WHERE city_name IS NOT NULL AND forecast_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY city_name, forecast_time ORDER BY
+      fetched_at DESC NULLS LAST, snapshot_name NULLS LAST, pos NULLS LAST,
+      temperature_celsius NULLS LAST, pressure NULLS LAST, wind_speed NULLS LAST,
+      description NULLS LAST) = 1"""
+    assert_same_rows(merged, duck_small, sql)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/forecast_date=*/*.parquet")}
+    again = load_jobs.merge_newest_forecasts(spark, sf_small, target)
+    assert normalise(again.collect()) == normalise(spark.read.parquet(target).where(
+        "city_name IS NOT NULL AND forecast_time IS NOT NULL").select(*ROWS.split(", ")).collect())
+    assert_same_rows(again, duck_small, sql)
+    kept = [p for p, t in before.items() if os.path.exists(p) and os.path.getmtime(p) == t]
+    assert kept, "dates without new forecasts keep their files"
+
+
 def test_backfill_replaces_only_rewritten_dates(spark, sf_small, duck_small, scratch):
     target = f"{scratch}/table"
     full = load_jobs.backfill_forecast_table(spark, sf_small, target)
@@ -139,3 +160,15 @@ def test_daily_load_fails_without_snapshots(spark, sf_small, scratch):
     responses = read_responses(spark, sf_small).where(F.col("status") != 200)
     with pytest.raises(FileNotFoundError):
         load_jobs.daily_forecast_load(spark, responses, f"{scratch}/raw", f"{scratch}/t")
+
+
+def test_catalog_targets(spark, sf_small):
+    audit_row = load_jobs.load_audit(spark, sf_small, "forecasts_test.loaded").collect()[0]
+    assert not audit_row.table_existed and audit_row.rows_after == audit_row.rows_written
+    assert spark.catalog.tableExists("forecasts_test.loaded")
+    again = load_jobs.load_audit(spark, sf_small, "forecasts_test.loaded").collect()[0]
+    assert again.rows_after == 2 * audit_row.rows_written
+    rows = load_jobs.backfill_forecast_table(spark, sf_small, "forecasts_test.by_date")
+    assert rows.count() == audit_row.rows_written
+    rows = load_jobs.backfill_forecast_table(spark, sf_small, "forecasts_test.by_date")
+    assert rows.count() == audit_row.rows_written
