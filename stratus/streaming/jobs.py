@@ -75,13 +75,20 @@ def newest_forecast_stream(stream: DataFrame, work: str, checkpoint: str) -> Non
     """Keep ``work/result`` equal to the newest forecast per city and
     forecast time over the current files seen so far.
 
-    Per batch: the batch's files and flattened rows are added to the
-    ``files`` and ``rows`` tables (partition per batch). Keys touched by the
-    batch's snapshot names (their new rows and the rows of any copy they
-    replace) are recomputed from the rows of current files; the other keys
-    keep their row. The result is written as a new version partition, so a
-    reader of the previous version is never disturbed and a replayed batch
-    rewrites its own version.
+    State lives in two tables: ``files`` (path, name, write time, batch)
+    and ``rows`` (flattened rows, partitioned by forecast date and batch).
+    Per batch:
+
+    1. the batch's files and rows are written to their own partitions;
+    2. the touched keys are the keys of the batch's rows and of the rows of
+       earlier copies of the batch's snapshot names (found by their batch
+       partitions);
+    3. those keys are recomputed from the rows of current files, read only
+       from the touched forecast dates;
+    4. the result is written as a new version: the previous version minus
+       the touched keys, plus the recomputed rows. Readers of an older
+       version are never disturbed, and a replayed batch rewrites its own
+       partitions and version.
     """
     files_path, rows_path, result_path = f"{work}/files", f"{work}/rows", f"{work}/result"
 
@@ -90,23 +97,40 @@ def newest_forecast_stream(stream: DataFrame, work: str, checkpoint: str) -> Non
         named = batch.where(F.col("snapshot_name").isNotNull())
         _write_batch_partition(named.select("path", "snapshot_name", "modification_time"),
                                files_path, batch_id)
-        rows = flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True,
-                                         keep=["path"])
-        _write_batch_partition(rows, rows_path, batch_id)
+        rows = (flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True,
+                                          keep=["path"])
+                .withColumn("forecast_date", F.substring("forecast_time", 1, 10))
+                .withColumn("batch_id", F.lit(batch_id)))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("forecast_date", "batch_id").parquet(rows_path))
 
         files = spark.read.parquet(files_path).where(F.col("batch_id") <= batch_id)
-        all_rows = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id)
-        names = files.where(F.col("batch_id") == batch_id).select("snapshot_name").distinct()
-        touched = (all_rows.join(names, "snapshot_name", "left_semi")
-                   .where(F.col("city_name").isNotNull() & F.col("forecast_time").isNotNull())
-                   .select("city_name", "forecast_time").distinct())
+        new_files = files.where(F.col("batch_id") == batch_id)
+        earlier = (files.where(F.col("batch_id") < batch_id)
+                   .join(new_files.select("snapshot_name").distinct(), "snapshot_name", "left_semi"))
+        earlier_batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
+        all_rows = spark.read.parquet(rows_path)
+        in_batches = all_rows.where(F.col("batch_id").isin([batch_id, *earlier_batches]))
+        listed = earlier_paths(earlier)
+        if listed is not None:
+            affected = in_batches.where((F.col("batch_id") == batch_id) | F.col("path").isin(listed))
+        else:
+            affected = (in_batches.where(F.col("batch_id") == batch_id)
+                        .unionByName(in_batches.join(earlier.select("path"), "path", "left_semi")))
+        touched = (affected.where(F.col("city_name").isNotNull()
+                                  & F.col("forecast_time").isNotNull())
+                   .select("city_name", "forecast_time", "forecast_date").distinct())
+        dates = [r[0] for r in touched.select("forecast_date").distinct().collect()]
         current = files.join(st.superseded_paths(files), "path", "left_anti").select("path")
-        candidates = (all_rows.join(current, "path", "left_semi")
-                      .join(touched, ["city_name", "forecast_time"], "left_semi"))
+        candidates = (all_rows.where(F.col("forecast_date").isin(dates)
+                                     & (F.col("batch_id") <= batch_id))
+                      .join(current, "path", "left_semi")
+                      .join(touched, ["city_name", "forecast_time", "forecast_date"], "left_semi"))
         recomputed = dedupe.newest_forecasts(candidates).select(*FORECAST_ROW_COLUMNS)
         previous = latest_version(spark, result_path, before=batch_id)
         if previous is not None:
-            kept = previous.join(touched, ["city_name", "forecast_time"], "left_anti")
+            kept = previous.join(touched.drop("forecast_date"), ["city_name", "forecast_time"],
+                                 "left_anti")
             recomputed = kept.unionByName(recomputed)
         (recomputed.withColumn("version", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,6 +139,17 @@ def newest_forecast_stream(stream: DataFrame, work: str, checkpoint: str) -> Non
     _run(stream, checkpoint, handle, "streaming_newest_forecast")
 
 
+def earlier_paths(earlier: DataFrame) -> list[str] | None:
+    """Paths of earlier copies of the batch's re-stored names, as a filter
+    list when there are at most ``MAX_RESTORED_PER_BATCH`` (re-stores are
+    rare); None beyond that, and the caller joins instead."""
+    paths = [r[0] for r in earlier.select("path").limit(MAX_RESTORED_PER_BATCH + 1).collect()]
+    return paths if len(paths) <= MAX_RESTORED_PER_BATCH else None
+
+
+MAX_RESTORED_PER_BATCH = 100_000
+
+
 def latest_version(spark: SparkSession, result_path: str, before: int | None = None):
     """Rows of the newest committed result version (below ``before``)."""
     from stratus.sources.sinks import table_exists
@@ -136,8 +171,8 @@ def streaming_newest_forecast_job(spark: SparkSession, data_dir: str, work: str
     newest_forecast_stream(stream, work, f"{work}/checkpoint")
     result = latest_version(spark, f"{work}/result")
     if result is None:
-        return spark.createDataFrame([], spark.read.parquet(f"{work}/rows").select(
-            *FORECAST_ROW_COLUMNS).schema)
+        from stratus.schema import FORECAST_ROW_SCHEMA
+        return spark.createDataFrame([], FORECAST_ROW_SCHEMA)
     return result
 
 
