@@ -166,13 +166,33 @@ def usable_documents(responses: DataFrame) -> DataFrame:
             .select("snapshot_name", "city", "fetched_at", "payload"))
 
 
-def extract_and_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Store every usable response under its snapshot name (one
-    ``snapshot_name=<name>`` folder each, replacing an earlier document of
-    that name) and return the stored documents."""
+STORE_LAYOUTS = ("table", "files")
+
+
+def store_documents(docs: DataFrame, store_root: str, layout: str = "table") -> None:
+    """Write documents to the raw store.
+
+    ``table``: rows appended to the Parquet store table
+    ``<store_root>/forecast_snapshots.parquet`` (readable by every job that
+    takes ``store_root`` as its data folder); ``files``: one
+    ``snapshot_name=<name>`` folder of JSON per document, replaced when the
+    name is stored again.
+    """
+    if layout == "table":
+        sinks.append_store_rows(docs, f"{store_root.rstrip('/')}/forecast_snapshots.parquet")
+    elif layout == "files":
+        sinks.land_documents(docs, store_root)
+    else:
+        raise ValueError(f"layout must be one of {STORE_LAYOUTS}")
+
+
+def extract_and_store(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                      layout: str = "table") -> DataFrame:
+    """Store every usable response under its snapshot name (a later store
+    of a name replaces the earlier one) and return the stored documents."""
     store_root = store_root or fresh_folder(spark, "forecast-raw")
     docs = usable_documents(read_responses(spark, data_dir))
-    sinks.land_documents(docs, store_root)
+    store_documents(docs, store_root, layout)
     return docs
 
 
@@ -201,7 +221,7 @@ class DailyLoadReport:
 
 
 def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: str,
-                        target: str, fmt: str = "parquet") -> DailyLoadReport:
+                        target: str, fmt: str = "parquet", layout: str = "table") -> DailyLoadReport:
     """The daily run over one run's responses.
 
     1. Store each usable payload once under its snapshot name.
@@ -215,7 +235,7 @@ def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: s
     key never reaches an output.
     """
     docs = usable_documents(responses)
-    sinks.land_documents(docs, store_root)
+    store_documents(docs, store_root, layout)
     stored = docs.withColumn("name_city", name_city("snapshot_name"))
     newest = dedupe.keep_first(stored.where(F.col("name_city").isNotNull()), ["name_city"],
                                [F.col("fetched_at").desc(), F.col("snapshot_name").asc()])

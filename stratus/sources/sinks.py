@@ -112,3 +112,29 @@ def land_documents(docs: DataFrame, root: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_name")
      .text(root))
+
+
+def append_store_rows(docs: DataFrame, store_table: str) -> None:
+    """Store documents as rows of a Parquet store table (``path,
+    snapshot_name, modification_time, length, content``, partitioned by the
+    UTC fetch date of the name), the scalable alternative to one folder per
+    name.
+
+    Storing a name again appends a later row; ``current_files`` then picks
+    it, so the earlier document is replaced for every reader while the
+    table is only ever appended to. The path is derived from the name, the
+    content and the write time, so a retried task writes the same row.
+    """
+    from pyspark.sql import functions as F
+    from stratus.functions.naming import name_fetch_date
+    written_at = F.current_timestamp()
+    digest = F.md5(F.concat_ws("\u0000", "snapshot_name", "payload", written_at.cast("string")))
+    rows = docs.select(
+        F.concat(F.lit("forecast-raw/snapshot_name="), F.col("snapshot_name"),
+                 F.lit("/part-"), digest, F.lit(".json")).alias("path"),
+        "snapshot_name",
+        written_at.alias("modification_time"),
+        F.octet_length("payload").cast("bigint").alias("length"),
+        F.col("payload").alias("content"),
+        name_fetch_date("snapshot_name").alias("fetch_date"))
+    rows.write.mode("append").partitionBy("fetch_date").parquet(store_table)

@@ -104,11 +104,27 @@ def test_backfill_replaces_only_rewritten_dates(spark, sf_small, duck_small, scr
     assert normalise(after.collect()) == normalise(full_rows)
 
 
-def test_extract_stores_one_document_per_name(spark, sf_small, duck_small, scratch):
+def test_extract_into_store_table(spark, sf_small, duck_small, scratch):
+    from stratus.operators import store as st
     root = f"{scratch}/raw"
     docs = load_jobs.extract_and_store(spark, sf_small, root)
     assert_same_rows(docs, duck_small, load_sql.EXTRACT_AND_STORE)
     load_jobs.extract_and_store(spark, sf_small, root)
+    store = read_store(spark, root)
+    assert store.count() == 2 * docs.count()
+    current = st.current_files(store).collect()
+    by_name = {r.snapshot_name: r.payload for r in docs.collect()}
+    assert sorted(r.snapshot_name for r in current) == sorted(by_name)
+    for r in current:
+        assert json.loads(r.content) == json.loads(by_name[r.snapshot_name])
+        assert r.length == len(r.content.encode())
+
+
+def test_extract_stores_one_document_per_name(spark, sf_small, duck_small, scratch):
+    root = f"{scratch}/raw"
+    docs = load_jobs.extract_and_store(spark, sf_small, root, layout="files")
+    assert_same_rows(docs, duck_small, load_sql.EXTRACT_AND_STORE)
+    load_jobs.extract_and_store(spark, sf_small, root, layout="files")
     stored = read_store_files(spark, root).collect()
     names = [r.snapshot_name for r in stored]
     assert len(names) == len(set(names)) == docs.count()
@@ -152,8 +168,8 @@ def test_daily_load_appends_newest_snapshot_per_city(spark, sf_small, scratch):
     assert len(cities) == len(set(cities))
     profile = {r.column_name: r.null_count for r in report.null_profile.collect()}
     assert profile["rows"] >= appended
-    stored = os.listdir(f"{scratch}/raw")
-    assert stored and all("appid" not in s for s in stored)
+    stored = read_store(spark, f"{scratch}/raw").collect()
+    assert stored and all("appid" not in r.content for r in stored)
 
 
 def test_daily_load_fails_without_snapshots(spark, sf_small, scratch):
