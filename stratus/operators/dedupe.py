@@ -73,3 +73,28 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     """``newest_forecasts`` for forecast-table rows: missing lineage sorts
     last and full ties are settled by the data columns."""
     return newest_forecasts(rows, DATA_TIEBREAK).select(*FORECAST_ROW_COLUMNS)
+
+
+def forecast_table_drift(table_newest: DataFrame, stored_newest: DataFrame) -> DataFrame:
+    """Keys whose newest row in the forecast table differs from the newest
+    stored forecast in any forecast column or lineage (null-safe), or that
+    exist on one side only. Both inputs are one row per (city, forecast
+    time), so the join is one-to-one."""
+    cols = [c for c in FORECAST_ROW_COLUMNS if c not in ("city_name", "forecast_time")]
+    t = table_newest.select("city_name", "forecast_time",
+                            *[F.col(c).alias(f"table_{c}") for c in cols])
+    s = stored_newest.select("city_name", "forecast_time",
+                             *[F.col(c).alias(f"stored_{c}") for c in cols],
+                             F.lit(True).alias("_in_store"))
+    t = t.withColumn("_in_table", F.lit(True))
+    joined = t.join(s, ["city_name", "forecast_time"], "full_outer")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"table_{c}").eqNullSafe(F.col(f"stored_{c}"))
+    status = (F.when(F.col("_in_table").isNull(), F.lit("missing_in_table"))
+              .when(F.col("_in_store").isNull(), F.lit("missing_in_store"))
+              .otherwise(F.lit("differs")))
+    return (joined.where(F.col("_in_table").isNull() | F.col("_in_store").isNull() | ~same)
+            .select("city_name", "forecast_time", status.alias("status"),
+                    "table_temperature_celsius", "stored_temperature_celsius",
+                    "table_fetched_at", "stored_fetched_at"))

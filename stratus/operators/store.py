@@ -209,3 +209,25 @@ def restored_snapshot_changes(store: DataFrame) -> DataFrame:
                  F.min("modification_time").alias("first_written"),
                  F.max("modification_time").alias("last_written"))
             .where("copies > 1"))
+
+
+def missing_daily_snapshots(store: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each active requested city, the days between its first and last
+    stored snapshot (by the UTC stamp date, city matched lower-cased as in
+    the name) on which no snapshot was stored.
+
+    Each city's own day range is generated with ``sequence`` and the days
+    present are removed with an anti-join on (city, day): no pairing of
+    all cities with all days.
+    """
+    parsed = with_name_parts(store.select("snapshot_name"))
+    days = (parsed.where(F.col("fetch_date").isNotNull())
+            .select(F.col("city").alias("name_city"), F.col("fetch_date").alias("day")).distinct())
+    spans = days.groupBy("name_city").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    active = (cities.where(F.col("active"))
+              .select("city_id", "city", F.lower("city").alias("name_city")))
+    wanted = (active.join(spans, "name_city")
+              .select("city_id", "city", "name_city",
+                      F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day")))
+    return (wanted.join(days, ["name_city", "day"], "left_anti")
+            .select("city_id", "city", F.col("day").alias("missing_date")))

@@ -100,3 +100,26 @@ HISTORY_COVERAGE_BY_CITY = """SELECT city_name, count(*) AS rows,
   count(DISTINCT forecast_time) AS distinct_times, min(forecast_time) AS first_time,
   max(forecast_time) AS last_time, count(*) - count(snapshot_name) AS rows_without_lineage
 FROM forecast_history GROUP BY city_name"""
+
+FORECAST_TABLE_DRIFT = f"""WITH {NEWEST_ROWS},
+t AS ({NEWEST_FORECAST_IN_HISTORY}),
+j AS (
+  SELECT coalesce(t.city_name, n.city_name) AS city_name,
+         coalesce(t.forecast_time, n.forecast_time) AS forecast_time,
+         t.city_name IS NOT NULL AS in_table, n.city_name IS NOT NULL AS in_store,
+         t.temperature_celsius AS table_temperature_celsius,
+         n.temperature_celsius AS stored_temperature_celsius,
+         t.fetched_at AS table_fetched_at, n.fetched_at AS stored_fetched_at,
+         (t.temperature_celsius IS NOT DISTINCT FROM n.temperature_celsius
+          AND t.pressure IS NOT DISTINCT FROM n.pressure
+          AND t.wind_speed IS NOT DISTINCT FROM n.wind_speed
+          AND t.description IS NOT DISTINCT FROM n.description
+          AND t.snapshot_name IS NOT DISTINCT FROM n.snapshot_name
+          AND t.fetched_at IS NOT DISTINCT FROM n.fetched_at
+          AND t.pos IS NOT DISTINCT FROM n.pos) AS same
+  FROM t FULL OUTER JOIN newest n ON t.city_name = n.city_name AND t.forecast_time = n.forecast_time)
+SELECT city_name, forecast_time,
+  CASE WHEN NOT in_table THEN 'missing_in_table' WHEN NOT in_store THEN 'missing_in_store'
+       ELSE 'differs' END AS status,
+  table_temperature_celsius, stored_temperature_celsius, table_fetched_at, stored_fetched_at
+FROM j WHERE NOT in_table OR NOT in_store OR NOT same"""

@@ -36,3 +36,11 @@ def approx_unique_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_temperature_quantiles(read_history(spark, data_dir))
+
+
+def forecast_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where the forecast table's newest row and the newest stored
+    forecast disagree, or where one side has no row."""
+    from stratus.plans import forecast_jobs
+    return dedupe.forecast_table_drift(dedupe.newest_per_key(read_history(spark, data_dir)),
+                                       forecast_jobs.newest_forecasts(spark, data_dir))

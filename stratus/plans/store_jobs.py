@@ -86,3 +86,8 @@ def restored_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot names stored more than once and whether their content
     changed."""
     return st.restored_snapshot_changes(read_store(spark, data_dir))
+
+
+def missing_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside each active city's stored range without a snapshot."""
+    return st.missing_daily_snapshots(read_store(spark, data_dir), read_cities(spark, data_dir))

@@ -97,3 +97,12 @@ RESTORED_SNAPSHOT_CHANGES = """SELECT snapshot_name, count(*) AS copies,
   min(modification_time) AS first_written, max(modification_time) AS last_written
 FROM forecast_snapshots WHERE snapshot_name IS NOT NULL
 GROUP BY snapshot_name HAVING count(*) > 1"""
+
+MISSING_DAILY_SNAPSHOTS = f"""WITH {NAMED_FILES},
+days AS (SELECT DISTINCT city AS name_city, fetch_date AS day FROM named WHERE fetch_date IS NOT NULL),
+spans AS (SELECT name_city, min(day) AS first, max(day) AS last FROM days GROUP BY name_city),
+wanted AS (
+  SELECT c.city_id, c.city, s.name_city, CAST(unnest(generate_series(s.first, s.last, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM forecast_cities c JOIN spans s ON s.name_city = lower(c.city) WHERE c.active)
+SELECT city_id, city, day AS missing_date FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.name_city = w.name_city AND d.day = w.day)"""

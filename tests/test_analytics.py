@@ -26,6 +26,7 @@ CASES = [
     (hj.table_summary, sql.TABLE_SUMMARY),
     (hj.summary_per_fetch_date, sql.SUMMARY_PER_FETCH_DATE),
     (hj.history_coverage_by_city, sql.HISTORY_COVERAGE_BY_CITY),
+    (hj.forecast_table_drift, sql.FORECAST_TABLE_DRIFT),
 ]
 
 

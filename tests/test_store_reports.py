@@ -22,6 +22,7 @@ CASES = [
     (jobs.snapshot_entry_profile, sql.SNAPSHOT_ENTRY_PROFILE),
     (jobs.unloaded_snapshots, sql.UNLOADED_SNAPSHOTS),
     (jobs.restored_snapshot_changes, sql.RESTORED_SNAPSHOT_CHANGES),
+    (jobs.missing_daily_snapshots, sql.MISSING_DAILY_SNAPSHOTS),
 ]
 
 
