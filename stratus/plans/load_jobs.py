@@ -259,20 +259,35 @@ def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: s
     return DailyLoadReport(appended, load, profile, summary, corrupt)
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("snapshot_name", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+])
+
+
 def quarantine_corrupt_snapshots(spark: SparkSession, data_dir: str,
                                  quarantine_root: str | None = None):
-    """Write corrupt stored documents (path, reason and content) to a
-    quarantine table and return ``(report, good_files, quarantined)``: the
-    quarantined files as read back, the files that continue to the load,
-    and their number."""
+    """Append corrupt stored documents (path, reason and content) to a
+    quarantine table, one ``run_id`` partition per run, and return
+    ``(report, good_files, quarantined)``: this run's quarantined files as
+    read back, the files that continue to the load, and their number.
+    Earlier runs' quarantined files are kept."""
+    import uuid
     quarantine_root = quarantine_root or fresh_folder(spark, "quarantine")
+    run_id = uuid.uuid4().hex
     store = read_store(spark, data_dir)
     parsed = with_documents(store, "content")
     parsed = st.conformance_status(parsed.withColumn("is_corrupt", flatten.is_corrupt("doc")))
     bad = (parsed.where(F.col("status").isin("invalid_json", "type_mismatch"))
            .select("path", "snapshot_name", "modification_time", "length",
-                   F.col("status").alias("reason"), "content"))
-    bad.write.mode("overwrite").parquet(quarantine_root)
-    report = spark.read.parquet(quarantine_root).drop("content")
+                   F.col("status").alias("reason"), "content", F.lit(run_id).alias("run_id")))
+    bad.write.mode("append").partitionBy("run_id").parquet(quarantine_root)
+    report = (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root)
+              .where(F.col("run_id") == run_id).drop("content", "run_id"))
     good = store.join(report.select("path"), "path", "left_anti")
     return report, good, report.count()

@@ -66,10 +66,11 @@ def replace_table(df: DataFrame, target: str, staging: str, fmt: str = "parquet"
 
     ``df`` usually reads the target itself, and Spark refuses to overwrite a
     table it is reading, so the rows are first written to ``staging`` (a
-    fresh folder in shared storage); the single overwrite then reads that
-    copy. Returns the staged rows.
+    new folder in shared storage; an existing one is an error, never
+    overwritten); the single overwrite then reads that copy. Returns the
+    staged rows.
     """
-    df.write.format(fmt).mode("overwrite").save(staging)
+    df.write.format(fmt).mode("errorifexists").save(staging)
     staged = df.sparkSession.read.format(fmt).load(staging)
     writer = staged.write.format(fmt).mode("overwrite")
     if partition_by:

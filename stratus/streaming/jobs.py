@@ -179,10 +179,13 @@ def streaming_newest_forecast_job(spark: SparkSession, data_dir: str, work: str
 # --- running counts ------------------------------------------------------
 
 def _complete_counts(stream: DataFrame, result: str, checkpoint: str, name: str) -> None:
-    """Run an aggregating stream in complete mode; each batch replaces the
-    small result table with the full current counts."""
+    """Run an aggregating stream in complete mode; each batch writes the
+    full current counts as a new ``version`` partition of the small result
+    table (a replay rewrites its own version)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        (batch.withColumn("version", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(result))
 
     query = (stream.writeStream.queryName(name).outputMode("complete")
              .option("checkpointLocation", checkpoint)
@@ -217,7 +220,7 @@ def streaming_fetch_health_job(spark: SparkSession, data_dir: str, work: str | N
     stream = stream_table(spark, data_dir, RESPONSES, RESPONSE_SCHEMA, max_files_per_trigger)
     _complete_counts(fetch_health_counts(stream), f"{work}/result", f"{work}/checkpoint",
                      "streaming_fetch_health")
-    return spark.read.parquet(f"{work}/result")
+    return read_latest_counts(spark, f"{work}/result")
 
 
 def streaming_snapshot_counts_by_day_job(spark: SparkSession, data_dir: str,
@@ -228,4 +231,11 @@ def streaming_snapshot_counts_by_day_job(spark: SparkSession, data_dir: str,
     counts = snapshot_counts_by_day(stream.select("snapshot_name", "length"))
     _complete_counts(counts, f"{work}/result", f"{work}/checkpoint",
                      "streaming_snapshot_counts_by_day")
-    return spark.read.parquet(f"{work}/result")
+    return read_latest_counts(spark, f"{work}/result")
+
+
+def read_latest_counts(spark: SparkSession, result: str) -> DataFrame:
+    """The newest version of a running-count table."""
+    table = spark.read.parquet(result)
+    newest = table.select(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).drop("version")
