@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from stratus.functions.documents import is_usable_response
 from stratus.functions.naming import name_fetch_date
 from stratus.operators import dedupe, flatten, store as st
-from stratus.schema import FORECAST_ROW_COLUMNS, RESPONSE_SCHEMA, STORE_SCHEMA
+from pyspark.sql import types as T
+
+from stratus.schema import FORECAST_ROW_COLUMNS, FORECAST_ROW_SCHEMA, RESPONSE_SCHEMA, STORE_SCHEMA
 from stratus.session import fresh_folder
 from stratus.sources.tables import RESPONSES, STORE, stream_table
 
@@ -32,6 +34,26 @@ def _run(stream: DataFrame, checkpoint: str, handler, name: str) -> None:
         raise query.exception()
 
 
+def _fields(*extra: tuple[str, T.DataType]) -> list[T.StructField]:
+    return [T.StructField(n, t) for n, t in extra]
+
+
+INGESTED_SCHEMA = T.StructType(FORECAST_ROW_SCHEMA.fields + _fields(
+    ("path", T.StringType()), ("batch_id", T.IntegerType())))
+FILES_SCHEMA = T.StructType(_fields(("path", T.StringType()), ("snapshot_name", T.StringType()),
+                                    ("modification_time", T.TimestampType()),
+                                    ("batch_id", T.IntegerType())))
+ROWS_SCHEMA = T.StructType(FORECAST_ROW_SCHEMA.fields + _fields(
+    ("path", T.StringType()), ("forecast_date", T.StringType()), ("batch_id", T.IntegerType())))
+RESULT_SCHEMA = T.StructType(FORECAST_ROW_SCHEMA.fields + _fields(("version", T.IntegerType())))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table this module writes; an empty table (no partition
+    written yet) reads as no rows."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's rows as partition ``batch_id`` (replaced on replay)."""
     (df.withColumn("batch_id", F.lit(batch_id))
@@ -56,7 +78,7 @@ def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*FORECAST_ROW_COLUMNS, "path")
+    return _read(spark, target, INGESTED_SCHEMA).select(*FORECAST_ROW_COLUMNS, "path")
 
 
 def ingest_incremental_job(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -104,12 +126,12 @@ def newest_forecast_stream(stream: DataFrame, work: str, checkpoint: str) -> Non
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("forecast_date", "batch_id").parquet(rows_path))
 
-        files = spark.read.parquet(files_path).where(F.col("batch_id") <= batch_id)
+        files = _read(spark, files_path, FILES_SCHEMA).where(F.col("batch_id") <= batch_id)
         new_files = files.where(F.col("batch_id") == batch_id)
         earlier = (files.where(F.col("batch_id") < batch_id)
                    .join(new_files.select("snapshot_name").distinct(), "snapshot_name", "left_semi"))
         earlier_batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
-        all_rows = spark.read.parquet(rows_path)
+        all_rows = _read(spark, rows_path, ROWS_SCHEMA)
         in_batches = all_rows.where(F.col("batch_id").isin([batch_id, *earlier_batches]))
         listed = earlier_paths(earlier)
         if listed is not None:
@@ -155,7 +177,7 @@ def latest_version(spark: SparkSession, result_path: str, before: int | None = N
     from stratus.sources.sinks import table_exists
     if not table_exists(spark, result_path):
         return None
-    table = spark.read.parquet(result_path)
+    table = _read(spark, result_path, RESULT_SCHEMA)
     if before is not None:
         table = table.where(F.col("version") < before)
     newest = table.select(F.max("version")).first()[0]
@@ -171,7 +193,6 @@ def streaming_newest_forecast_job(spark: SparkSession, data_dir: str, work: str
     newest_forecast_stream(stream, work, f"{work}/checkpoint")
     result = latest_version(spark, f"{work}/result")
     if result is None:
-        from stratus.schema import FORECAST_ROW_SCHEMA
         return spark.createDataFrame([], FORECAST_ROW_SCHEMA)
     return result
 
@@ -218,9 +239,9 @@ def streaming_fetch_health_job(spark: SparkSession, data_dir: str, work: str | N
                                max_files_per_trigger: int | None = None) -> DataFrame:
     work = work or fresh_folder(spark, "fetch-health")
     stream = stream_table(spark, data_dir, RESPONSES, RESPONSE_SCHEMA, max_files_per_trigger)
-    _complete_counts(fetch_health_counts(stream), f"{work}/result", f"{work}/checkpoint",
-                     "streaming_fetch_health")
-    return read_latest_counts(spark, f"{work}/result")
+    counts = fetch_health_counts(stream)
+    _complete_counts(counts, f"{work}/result", f"{work}/checkpoint", "streaming_fetch_health")
+    return read_latest_counts(spark, f"{work}/result", counts.schema)
 
 
 def streaming_snapshot_counts_by_day_job(spark: SparkSession, data_dir: str,
@@ -231,11 +252,12 @@ def streaming_snapshot_counts_by_day_job(spark: SparkSession, data_dir: str,
     counts = snapshot_counts_by_day(stream.select("snapshot_name", "length"))
     _complete_counts(counts, f"{work}/result", f"{work}/checkpoint",
                      "streaming_snapshot_counts_by_day")
-    return read_latest_counts(spark, f"{work}/result")
+    return read_latest_counts(spark, f"{work}/result", counts.schema)
 
 
-def read_latest_counts(spark: SparkSession, result: str) -> DataFrame:
-    """The newest version of a running-count table."""
-    table = spark.read.parquet(result)
+def read_latest_counts(spark: SparkSession, result: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a running-count table (no rows before the
+    first batch)."""
+    table = _read(spark, result, T.StructType(schema.fields + _fields(("version", T.IntegerType()))))
     newest = table.select(F.max("version")).first()[0]
     return table.where(F.col("version") == newest).drop("version")

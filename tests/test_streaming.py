@@ -75,3 +75,11 @@ def test_running_counts_match_batch(spark, sf_small, scratch):
                                                     max_files_per_trigger=1)
     want = jobs.snapshot_counts_by_day(store_df)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_empty_store_streams_to_empty_results(spark, sf_small, scratch):
+    folder = f"{scratch}/forecast_snapshots"
+    read_store(spark, sf_small).limit(0).write.parquet(folder)
+    assert jobs.ingest_incremental_job(spark, scratch, f"{scratch}/a").count() == 0
+    assert jobs.streaming_newest_forecast_job(spark, scratch, f"{scratch}/b").count() == 0
+    assert jobs.streaming_snapshot_counts_by_day_job(spark, scratch, f"{scratch}/c").count() == 0
