@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, RAW_DOCUMENT_SCHEMA
 
 TYPES_OK = "_types_ok"
+COMPLETE = "_complete"
+# A JSON object's text ends with its closing brace (white space may follow).
+_ENDS_AS_OBJECT = r"\}\s*$"
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -79,7 +82,8 @@ def with_documents(df, text_col: str, out_col: str = "doc"):
     parsed_doc = F.from_json(F.col(text_col), RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
     raw = df.select("*", F.inline(F.array(F.struct(parsed_doc.alias(out_col)))))
     doc = F.col(out_col)
-    return raw.withColumn(out_col, F.when(doc.isNotNull(), doc.withField(TYPES_OK, types_ok(doc))))
+    checked = doc.withField(TYPES_OK, types_ok(doc)).withField(COMPLETE, ends_as_object(text_col))
+    return raw.withColumn(out_col, F.when(doc.isNotNull(), checked))
 
 
 def is_corrupt(doc: Column | str) -> Column:
@@ -87,7 +91,8 @@ def is_corrupt(doc: Column | str) -> Column:
     have the wrong JSON type."""
     d = _col(doc)
     return (d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
-            | ~F.coalesce(d.getField(TYPES_OK), F.lit(True)))
+            | ~F.coalesce(d.getField(TYPES_OK), F.lit(True))
+            | ~F.coalesce(d.getField(COMPLETE), F.lit(True)))
 
 
 def first_description(weather: Column | str) -> Column:
@@ -96,9 +101,16 @@ def first_description(weather: Column | str) -> Column:
     return text_value(F.get(_col(weather), 0).getField("description"))
 
 
+def ends_as_object(text: Column | str) -> Column:
+    """True when the text ends with a closing brace: Spark's JSON functions
+    stop after the first value, so this catches text left after it."""
+    return F.coalesce(_col(text).rlike(_ENDS_AS_OBJECT), F.lit(False))
+
+
 def has_keys(text: Column | str) -> Column:
     """True when the text is one JSON object with at least one key."""
-    return F.coalesce(F.size(F.json_object_keys(_col(text))) > 0, F.lit(False))
+    return (F.coalesce(F.size(F.json_object_keys(_col(text))) > 0, F.lit(False))
+            & ends_as_object(text))
 
 
 def is_usable_response(status: Column | str = "status",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.functions.documents import ends_as_object
 from stratus.functions.naming import name_city, name_fetch_date, name_fetched_at
 from stratus.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -152,9 +153,9 @@ def conformance_status(parsed: DataFrame, text_col: str = "content") -> DataFram
     the text is tokenised a second time only for corrupt documents.
     """
     entries = F.col("doc.list")
+    not_object = F.json_object_keys(text_col).isNull() | ~ends_as_object(text_col)
     status = (F.when(F.col("is_corrupt"),
-                     F.when(F.json_object_keys(text_col).isNull(), F.lit("invalid_json"))
-                     .otherwise(F.lit("type_mismatch")))
+                     F.when(not_object, F.lit("invalid_json")).otherwise(F.lit("type_mismatch")))
               .when(entries.isNull() | (F.size(entries) == 0), F.lit("no_entries"))
               .otherwise(F.lit("ok")))
     return parsed.withColumn("status", status)

@@ -46,6 +46,7 @@ CORRUPT = [
     '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "main": {"temp": "NaN"}}]}',
     '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "wind": {"speed": true}}]}',
     '{"city": {"name": "Beta"}, "list": [{"dt": "1704067200"}]}',
+    '{"city": {"name": "Beta"}, "list": []} trailing text',
 ]
 EMPTY = ['{"city": {"name": "Gamma"}, "list": []}', '{"city": {"name": "Gamma"}}',
          '{"cod": "404", "message": "city not found"}']
