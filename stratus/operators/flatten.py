@@ -14,17 +14,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratus.functions.documents import (first_description, is_corrupt, number_value,
-                                         parse_documents, text_value, with_documents)
-
-__all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
-           "first_positions_per_time", "explode_first_entries", "forecast_fields",
-           "project_forecasts", "flatten_forecasts", "forecast_only",
-           "parse_documents", "is_corrupt"]
+                                         text_value, with_documents)
 from stratus.functions.naming import name_fetched_at
 from stratus.functions.time import epoch_to_text
 from stratus.functions.units import kelvin_to_celsius
 from stratus.schema import FORECAST_COLUMNS, FORECAST_ROW_COLUMNS
 
+__all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
+           "first_positions_per_time", "explode_first_entries", "forecast_fields",
+           "project_forecasts", "flatten_forecasts", "forecast_only", "is_corrupt"]
+
 
 def parse_store(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``is_corrupt``; the text column

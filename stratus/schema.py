@@ -1,11 +1,14 @@
 """Declared schemas for forecast documents and the tables built from them.
 
-Documents are always read with ``DOCUMENT_SCHEMA`` instead of an inferred
-schema: inference costs an extra pass, drifts between runs (whole numbers
+Documents are always read with a declared schema instead of an inferred
+one: inference costs an extra pass, drifts between runs (whole numbers
 become integers, empty arrays become strings) and cannot tell a mistyped
-document from a good one. Fields read as text (``city.id``,
-``weather[].id`` and ``weather[].main``) are declared as strings so that
-they never make a document corrupt; numbers among them are cast later.
+document from a good one. The jobs read ``RAW_DOCUMENT_SCHEMA``, whose text
+and number leaves are VARIANT so their JSON types can be checked;
+``DOCUMENT_SCHEMA`` is the same document fully typed. Fields only reported
+(``city.id``, ``weather[].id`` and ``weather[].main``) are declared as
+strings so that they never make a document corrupt; numbers among them are
+cast later.
 """
 
 from __future__ import annotations
