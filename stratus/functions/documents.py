@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, RAW_DOCUMENT_SCHEMA
 
-TYPES_OK = "_types_ok"
-COMPLETE = "_complete"
-# A JSON object's text ends with its closing brace (white space may follow).
-_ENDS_AS_OBJECT = r"\}\s*$"
+# White space allowed around JSON values: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -70,29 +68,29 @@ def number_value(v: Column) -> Column:
 
 
 def with_documents(df, text_col: str, out_col: str = "doc"):
-    """Add ``out_col``: the text parsed once with ``RAW_DOCUMENT_SCHEMA``,
-    plus a ``_types_ok`` field from the JSON-type check. Read text and
-    number leaves with ``text_value`` / ``number_value``.
-
-    The parse runs inside a one-element ``inline`` generator. Filters on
-    the document (say, dropping corrupt ones) cannot be pushed beneath a
-    generator, so the optimizer never copies the expensive ``from_json``
-    into each reference of the document: every text is parsed once.
+    """Add ``out_col`` (the text parsed once with ``RAW_DOCUMENT_SCHEMA``)
+    and ``is_corrupt``: the text is not one JSON object, or a read field has
+    the wrong JSON type. Read text and number leaves with ``text_value`` /
+    ``number_value``.
+
+    The parse and the check each run inside a one-element ``inline``
+    generator. The optimizer can neither push a filter beneath a generator
+    nor inline a generator's output into each reference, so every text is
+    parsed and checked exactly once however often the result is used.
     """
     parsed_doc = F.from_json(F.col(text_col), RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
     raw = df.select("*", F.inline(F.array(F.struct(parsed_doc.alias(out_col)))))
     doc = F.col(out_col)
-    checked = doc.withField(TYPES_OK, types_ok(doc)).withField(COMPLETE, ends_as_object(text_col))
-    return raw.withColumn(out_col, F.when(doc.isNotNull(), checked))
+    bad = (doc.isNull() | doc.getField(CORRUPT_COLUMN).isNotNull()
+           | ~F.coalesce(types_ok(doc), F.lit(True)) | ~ends_as_object(text_col))
+    return raw.select("*", F.inline(F.array(F.struct(bad.alias("is_corrupt")))))
 
 
 def is_corrupt(doc: Column | str) -> Column:
-    """True for a document that is not one JSON object or whose read fields
-    have the wrong JSON type."""
+    """True for a document from ``parse_documents`` that failed to parse
+    with the typed schema (``with_documents`` adds a stricter flag)."""
     d = _col(doc)
-    return (d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
-            | ~F.coalesce(d.getField(TYPES_OK), F.lit(True))
-            | ~F.coalesce(d.getField(COMPLETE), F.lit(True)))
+    return d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
 
 
 def first_description(weather: Column | str) -> Column:
@@ -102,9 +100,11 @@ def first_description(weather: Column | str) -> Column:
 
 
 def ends_as_object(text: Column | str) -> Column:
-    """True when the text ends with a closing brace: Spark's JSON functions
-    stop after the first value, so this catches text left after it."""
-    return F.coalesce(_col(text).rlike(_ENDS_AS_OBJECT), F.lit(False))
+    """True when the text ends with a closing brace (JSON white space may
+    follow): Spark's JSON functions stop after the first value, so this
+    catches text left after it."""
+    trimmed = F.rtrim(_col(text), F.lit(_JSON_SPACE))
+    return F.coalesce(trimmed.endswith("}"), F.lit(False))
 
 
 def has_keys(text: Column | str) -> Column:

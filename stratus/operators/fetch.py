@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.documents import (is_corrupt, is_usable_response, pretty_json,
-                                         text_value, with_documents)
+from stratus.functions.documents import (is_usable_response, pretty_json, text_value,
+                                         with_documents)
 from stratus.functions.http import DEFAULT_ENDPOINT, redact_secret, request_url
 from stratus.functions.naming import snapshot_name
 from stratus.functions.text import fold_key
@@ -39,7 +39,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     """Every non-null body parsed with the declared schema."""
     parsed = with_documents(responses.where(F.col("payload").isNotNull())
                             .select("city", "fetched_at", "payload"), "payload")
-    bad = is_corrupt("doc")
+    bad = F.col("is_corrupt")
     entries = F.col("doc.list")
     return parsed.select("city", "fetched_at", bad.alias("is_corrupt"),
                          F.when(~bad, text_value(F.col("doc.city.name"))).alias("city_name"),

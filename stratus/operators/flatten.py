@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stratus.functions.documents import (first_description, is_corrupt, number_value,
-                                         text_value, with_documents)
+from stratus.functions.documents import (first_description, number_value, text_value,
+                                         with_documents)
 from stratus.functions.naming import name_fetched_at
 from stratus.functions.time import epoch_to_text
 from stratus.functions.units import kelvin_to_celsius
@@ -22,15 +22,14 @@ from stratus.schema import FORECAST_COLUMNS, FORECAST_ROW_COLUMNS
 
 __all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
            "first_positions_per_time", "explode_first_entries", "forecast_fields",
-           "project_forecasts", "flatten_forecasts", "forecast_only", "is_corrupt"]
+           "project_forecasts", "flatten_forecasts", "forecast_only"]
 
 
 def parse_store(docs: DataFrame, text_col: str = "content") -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``is_corrupt``; the text column
-    is dropped so later stages carry only parsed fields."""
-    return (with_documents(docs, text_col)
-            .withColumn("is_corrupt", is_corrupt("doc"))
-            .drop(text_col))
+    """Add ``doc`` (the parsed document) and ``is_corrupt`` (see
+    ``with_documents``); the text column is dropped so later stages carry
+    only parsed fields."""
+    return with_documents(docs, text_col).drop(text_col)
 
 
 def count_corrupt(parsed: DataFrame, name: str = "corrupt_documents") -> tuple[DataFrame, Observation]:

@@ -282,7 +282,7 @@ def quarantine_corrupt_snapshots(spark: SparkSession, data_dir: str,
     run_id = uuid.uuid4().hex
     store = read_store(spark, data_dir)
     parsed = with_documents(store, "content")
-    parsed = st.conformance_status(parsed.withColumn("is_corrupt", flatten.is_corrupt("doc")))
+    parsed = st.conformance_status(parsed)
     bad = (parsed.where(F.col("status").isin("invalid_json", "type_mismatch"))
            .select("path", "snapshot_name", "modification_time", "length",
                    F.col("status").alias("reason"), "content", F.lit(run_id).alias("run_id")))

@@ -66,7 +66,6 @@ def read_snapshots_counted(spark: SparkSession, data_dir: str):
 def schema_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_store(spark, data_dir)
     parsed = with_documents(store, "content")
-    parsed = parsed.withColumn("is_corrupt", flatten.is_corrupt("doc"))
     return st.conformance_status(parsed).select("path", "snapshot_name", "status")
 
 
