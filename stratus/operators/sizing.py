@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow key table (a path or a few short keys) that fit in an
-# executor's broadcast budget with room to spare.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Rows of a narrow key table (a path or a few short keys, about 100 bytes a
+# row) worth broadcasting: roughly 25 MB sent to every executor. Beyond it
+# a shuffle join is cheaper than the copies.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
