@@ -83,3 +83,16 @@ def test_empty_store_streams_to_empty_results(spark, sf_small, scratch):
     assert jobs.ingest_incremental_job(spark, scratch, f"{scratch}/a").count() == 0
     assert jobs.streaming_newest_forecast_job(spark, scratch, f"{scratch}/b").count() == 0
     assert jobs.streaming_snapshot_counts_by_day_job(spark, scratch, f"{scratch}/c").count() == 0
+
+
+def test_fetch_health_counts_late_rows(spark, sf_small, scratch):
+    from stratus.sources.tables import read_responses
+    responses = read_responses(spark, sf_small)
+    folder = f"{scratch}/fetch_responses"
+    ordered = responses.withColumn("_g", F.ntile(3).over(Window.orderBy(F.desc("fetched_at"))))
+    for g in (1, 2, 3):
+        ordered.where(F.col("_g") == g).drop("_g").coalesce(1).write.mode("append").parquet(folder)
+    got = jobs.streaming_fetch_health_job(spark, scratch, f"{scratch}/w", max_files_per_trigger=1)
+    want = jobs.fetch_health_counts(responses)
+    assert normalise(got.collect()) == normalise(want.collect())
+    assert sum(r.requests for r in got.collect()) == responses.count()
