@@ -106,16 +106,21 @@ def project_forecasts(entries: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def flatten_forecasts(docs: DataFrame, first_per_time: bool = False,
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None,
+                      fetched_at_from_name: bool = True) -> DataFrame:
     """Parsed documents (``parse_store`` output with ``snapshot_name``) ->
     forecast rows with lineage.
 
     Corrupt documents give no rows. ``fetched_at`` is the fetch time stamped
-    in the snapshot name. With ``first_per_time`` the rows are deduplicated
-    to the lowest position per forecast time inside each document.
+    in the snapshot name, or the documents' own ``fetched_at`` column when
+    ``fetched_at_from_name`` is false (responses know their exact time).
+    With ``first_per_time`` the rows are deduplicated to the lowest position
+    per forecast time inside each document.
     """
     keep = keep or []
-    good = good_documents(docs).withColumn("fetched_at", name_fetched_at("snapshot_name"))
+    good = good_documents(docs)
+    if fetched_at_from_name:
+        good = good.withColumn("fetched_at", name_fetched_at("snapshot_name"))
     carry = ["snapshot_name", "fetched_at", *keep]
     entries = (explode_first_entries(good, carry) if first_per_time
                else explode_entries(good, carry))

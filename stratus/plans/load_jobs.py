@@ -241,20 +241,21 @@ def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: s
                                [F.col("fetched_at").desc(), F.col("snapshot_name").asc()])
     if newest.select("snapshot_name").limit(1).count() == 0:
         raise FileNotFoundError("no usable snapshot in this run")
-    parsed = flatten.parse_store(newest.select("snapshot_name", "payload"), "payload")
+    parsed = flatten.parse_store(newest.select("snapshot_name", "fetched_at", "payload"), "payload")
     parsed = parsed.cache()
-    profile_rows = flatten.flatten_forecasts(parsed)
+    profile_rows = flatten.flatten_forecasts(parsed, fetched_at_from_name=False)
     profile = audit.null_profile(profile_rows).unionByName(
         audit.row_count(profile_rows).select(F.lit("rows").alias("column_name"),
                                              F.col("rows").alias("null_count")))
     profile = spark.createDataFrame(profile.collect(), profile.schema)
     observed, read_obs = entry_count_metric(parsed)
-    batch = flatten.flatten_forecasts(observed, first_per_time=True)
+    batch = flatten.flatten_forecasts(observed, first_per_time=True, fetched_at_from_name=False)
     load = append_with_audit(spark, batch, target, read_obs, fmt)
     corrupt = read_obs.get["corrupt"]
     parsed.unpersist()
     appended = flatten.flatten_forecasts(flatten.parse_store(
-        newest.select("snapshot_name", "payload"), "payload"), first_per_time=True)
+        newest.select("snapshot_name", "fetched_at", "payload"), "payload"),
+        first_per_time=True, fetched_at_from_name=False)
     summary = audit.table_summary(sinks.read_target(spark, target, fmt))
     return DailyLoadReport(appended, load, profile, summary, corrupt)
 

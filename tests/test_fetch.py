@@ -51,3 +51,6 @@ def test_pipeline_loads_one_snapshot_per_city(spark, scratch):
     assert report.summary.collect()[0].total_rows == 2
     log = spark.read.parquet(f"{scratch}/responses").collect()
     assert len(log) == 3 and all(KEY not in (r.error or "") for r in log)
+    # Rows carry the response's exact fetch time, not the whole-second stamp.
+    fetched = {r.city: r.fetched_at for r in log}
+    assert all(r.fetched_at == fetched[r.city_name] for r in rows)
