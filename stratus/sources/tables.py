@@ -45,12 +45,17 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, on any Hadoop-compatible store."""
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible store."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -93,12 +98,16 @@ def stream_store_files(spark: SparkSession, root: str,
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of a table as a stream. ``folder`` holds the table
-    either as ``<name>.parquet`` itself or as files under ``<name>/``; new
-    files that appear there are picked up by later runs."""
-    reader = spark.readStream.schema(schema)
+    as the file ``<name>.parquet``, or as files under a ``<name>.parquet/``
+    or ``<name>/`` folder (partition folders included); new files that
+    appear there are picked up by later runs."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = table_path(folder, name)
-    if is_file(spark, single):
+    status = _status(spark, single)
+    if status is not None and status.isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if status is not None:
+        return reader.parquet(single)
     return reader.parquet(f"{folder.rstrip('/')}/{name}")

@@ -96,3 +96,14 @@ def test_fetch_health_counts_late_rows(spark, sf_small, scratch):
     want = jobs.fetch_health_counts(responses)
     assert normalise(got.collect()) == normalise(want.collect())
     assert sum(r.requests for r in got.collect()) == responses.count()
+
+
+def test_ingest_from_store_table_written_by_loads(spark, sf_small, scratch):
+    from stratus.plans import load_jobs
+    root = f"{scratch}/raw"
+    docs = load_jobs.extract_and_store(spark, sf_small, root)
+    got = jobs.ingest_incremental_job(spark, root, f"{scratch}/w")
+    parsed = flatten.parse_store(read_store(spark, root))
+    want = flatten.flatten_forecasts(parsed, first_per_time=True, keep=["path"])
+    assert got.count() > 0 and docs.count() > 0
+    assert normalise(got.collect()) == normalise(want.collect())
