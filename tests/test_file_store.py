@@ -54,3 +54,21 @@ def test_stored_documents_round_trip(spark, scratch):
 def test_empty_store_lists_nothing(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     assert read_store_files(spark, f"{scratch}/empty").count() == 0
+
+
+def test_ingest_streams_new_files_of_a_file_store(spark, scratch):
+    from stratus.sources.tables import stream_store_files
+    from stratus.streaming import jobs
+    root = f"{scratch}/raw"
+    _land(spark, root)
+    target, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+    jobs.ingest_incremental(stream_store_files(spark, root), target, checkpoint)
+    first = jobs.read_ingested(spark, target).collect()
+    assert [(r.city_name, r.pos) for r in first] == [("Alpha", 0)]
+    # Made up for the test: one more stored document arrives later.
+    extra = [("raw_weather_delta_2024-01-02_060000.json",
+              json.dumps({"city": {"name": "Delta"}, "list": [{"dt": 1704182400}, None]}))]
+    land_documents(spark.createDataFrame(extra, "snapshot_name string, payload string"), root)
+    jobs.ingest_incremental(stream_store_files(spark, root), target, checkpoint)
+    rows = sorted((r.city_name, r.pos) for r in jobs.read_ingested(spark, target).collect())
+    assert rows == [("Alpha", 0), ("Delta", 0), ("Delta", 1)]
