@@ -7,7 +7,7 @@ columns, so the Parquet scan never touches ``content``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.documents import ends_as_object
@@ -29,29 +29,38 @@ def latest_snapshot(store: DataFrame, time_col: str = "modification_time") -> Da
             .limit(1))
 
 
-def _newest_file_order() -> list:
-    return [F.col("modification_time").desc_nulls_last(), F.col("path").asc()]
+def _newest_file_key() -> Column:
+    """Orders files newest write first, then smallest path, for ``min``: a
+    missing write time sorts last."""
+    return F.struct(
+        F.coalesce(-F.unix_micros("modification_time"), F.lit(2**62)).alias("k"),
+        F.col("path").alias("path"),
+        F.col("modification_time").alias("modification_time"))
 
 
 def dedupe_snapshot_names(store: DataFrame) -> DataFrame:
     """One row per snapshot name: the file written last (ties to the
-    smallest path) and how many files carry the name."""
-    w = Window.partitionBy("snapshot_name")
-    ranked = (store.where(F.col("snapshot_name").isNotNull())
-              .select("snapshot_name", "path", "modification_time")
-              .withColumn("copies", F.count(F.lit(1)).over(w))
-              .withColumn("_rank", F.row_number().over(w.orderBy(*_newest_file_order()))))
-    return ranked.where("_rank = 1").select("snapshot_name", "path",
-                                            "modification_time", "copies")
+    smallest path) and how many files carry the name.
+
+    A grouped aggregate with map-side partial aggregation, so a name stored
+    a great many times is reduced inside every task before the shuffle.
+    """
+    named = store.where(F.col("snapshot_name").isNotNull())
+    return (named.groupBy("snapshot_name")
+            .agg(F.min(_newest_file_key()).alias("best"), F.count(F.lit(1)).alias("copies"))
+            .select("snapshot_name", F.col("best.path").alias("path"),
+                    F.col("best.modification_time").alias("modification_time"), "copies"))
 
 
 def superseded_paths(store: DataFrame) -> DataFrame:
-    """Paths of files replaced by a later copy of the same name."""
-    w = Window.partitionBy("snapshot_name").orderBy(*_newest_file_order())
-    return (store.where(F.col("snapshot_name").isNotNull())
-            .select("snapshot_name", "path", "modification_time")
-            .withColumn("_rank", F.row_number().over(w))
-            .where("_rank > 1").select("path"))
+    """Paths of files replaced by a later copy of the same name: every
+    named file except each name's newest (found by partial aggregation,
+    then an anti-join on the unique paths)."""
+    named = store.where(F.col("snapshot_name").isNotNull()).select("snapshot_name", "path",
+                                                                   "modification_time")
+    current = (named.groupBy("snapshot_name").agg(F.min(_newest_file_key()).alias("best"))
+               .select(F.col("best.path").alias("path")))
+    return named.select("path").join(current, "path", "left_anti")
 
 
 def current_files(store: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -59,8 +68,8 @@ def current_files(store: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     same name replaces, all columns kept.
 
     Deciding which copy is current needs only metadata. The replaced paths
-    are found with a window over the narrow columns, and the store is then
-    anti-joined with them: broadcast when their count is small (the usual
+    are found from the narrow columns (``superseded_paths``), and the store
+    is then anti-joined with them: broadcast when their count is small (the usual
     case, as re-stored names are rare), a shuffle join otherwise. The wide
     ``content`` column is never shuffled on the broadcast path.
     """
