@@ -17,10 +17,12 @@ DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Count ``df`` (stopping once it exceeds ``max_rows``) and mark it for
-    broadcast when it holds at most ``max_rows`` rows; otherwise return it
-    unmarked. Meant for narrow key tables, which are cheap to compute again
-    in the query that uses them, so nothing is cached."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    """Compute ``df`` once, stopping after ``max_rows + 1`` rows. Within the
+    bound, the rows themselves become the broadcast side (a broadcast ships
+    them through the driver anyway), so the query that uses them does not
+    compute them again; beyond it, ``df`` is returned unmarked and Spark
+    plans a shuffle join. Meant for narrow key tables."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return df
