@@ -6,6 +6,8 @@ but sessions built here also pin UTC so that displayed timestamps agree.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +37,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it. It must
-    be a folder every executor can reach, so it is never guessed: a session
-    without the setting is an error.
+    be a folder every executor can reach: a cluster session without the
+    setting is an error, while a session on one machine gets a temporary
+    folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jsc_dir.get() if jsc_dir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write working tables "
-            "need a shared folder reachable by every executor")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write working tables "
+                "need a shared folder reachable by every executor")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
