@@ -16,6 +16,9 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+#: Everything but letters; bytes of letters beyond ASCII start at 0x80.
+NO_LETTERS = np.ones(256, bool)
+NO_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -39,10 +42,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, limits - limits[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, gaps: np.ndarray = SPACES) -> Words:
+    """Words of all texts; ``gaps`` tells of each byte whether it parts words."""
     raw, limits = text_bytes(texts)
     data = LOWER[raw]
-    solid = ~SPACES[data]
+    solid = ~gaps[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
@@ -107,3 +111,15 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         word = np.where(inside, hashes[np.minimum(at + i, max(len(hashes) - 1, 0))], np.uint64(0)) if len(hashes) else out
         out = mixed(out * np.uint64(BASE) + word)
     return out, first
+
+
+def hash_of(word: str) -> int:
+    """The hash that ``word_hashes`` gives this lower-case word."""
+    data = np.frombuffer(word.encode(), np.uint8)
+    return int(range_hashes(byte_sums(data), np.array([0]), np.array([len(data)]))[0])
+
+
+def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over the words of each text."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    return sums[first[1:]] - sums[first[:-1]]
