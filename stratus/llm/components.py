@@ -32,8 +32,9 @@ def connected(edges: DataFrame) -> DataFrame:
         if places is None:
             places = moves.withColumnRenamed("place", "node")
         else:
-            places = written(places.join(moves, F.col("to") == F.col("place"), "left").select(
-                "node", F.coalesce(moves["to"], places["to"]).alias("to")), "places")
+            onward = moves.withColumnRenamed("to", "next")
+            places = written(places.join(onward, F.col("to") == F.col("place"), "left").select(
+                "node", F.coalesce("next", "to").alias("to")), "places")
         for end in ("a", "b"):
             edges = edges.join(moves, F.col(end) == F.col("place")).drop("place", end).withColumnRenamed("to", end)
         edges = written(edges.filter("a != b").select("a", "b").distinct(), "edges")

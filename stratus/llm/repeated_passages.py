@@ -12,11 +12,14 @@ their anchor and form a segment, and equal strings have equal anchors. So the
 search narrows down in three exchanges:
 
 1. hashes of all anchors, packed; only anchors that occur more than once go on;
-2. their segments, whole; a segment that an earlier document holds is settled;
-3. where an anchor occurs in different segments, the single strings of those.
-
-Texts are kept in compressed blocks of many documents, and every exchange
-sends each distinct item of a block once, so frequent passages stay cheap.
+2. their segments, whole, as sorted runs; a segment that an earlier document
+   holds is settled;
+3. where an anchor occurs in different segments, as at the ends of a passage,
+   96-bit fingerprints of the single strings of those segments.
+
+Texts are kept in compressed blocks of many documents, stored by block number
+so that answers travel to the texts and not the other way. Every exchange sends
+each distinct item of a block once, so frequent passages stay cheap.
 """
 
 from __future__ import annotations
@@ -32,11 +35,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import slices, written
-from stratus.llm.words import byte_sums, range_hashes, text_bytes
+from stratus.llm.tables import slices, written, written_by
+from stratus.llm.words import BASE, byte_sums, mixed, powers, range_hashes, text_bytes
 
 MATCH = 50    # bytes of a string that counts as repeated
-ANCHOR = 16   # bytes of an anchor
+ANCHOR = 32   # bytes of an anchor
 WIDTH = 2 * MATCH - ANCHOR  # of the longest segment
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -59,30 +62,43 @@ class Segments:
     anchor: np.ndarray  # hash of the anchor
 
 
-def segments(data: np.ndarray, limits: np.ndarray) -> Segments:
-    """Segments of all documents of a block; none crosses documents."""
+def segments(data: np.ndarray, limits: np.ndarray, chunk: int = 1 << 16) -> Segments:
+    """Segments of all documents of a block; none crosses documents. Works on
+    some documents at a time, whose hashes fit into the processor's cache."""
+    found, first = [], 0
+    while first < len(limits) - 1:
+        last = max(first + 1, int(np.searchsorted(limits, limits[first] + chunk, "right")) - 1)
+        part = segments_of(data[limits[first]:limits[last]], limits[first:last + 1] - limits[first])
+        if part:
+            found.append((part[0] + first, part[1] + limits[first], part[2] + limits[first], part[3]))
+        first = last
+    if not found:
+        return Segments(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
+    return Segments(*map(np.concatenate, zip(*found)))
+
+
+def segments_of(data: np.ndarray, limits: np.ndarray) -> tuple | None:
     count = len(data) - MATCH + 1
     if count <= 0:
-        return Segments(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = range_hashes(byte_sums(data), at, at + ANCHOR)
-    low = (hashes & ~PLACE) | at.astype(np.uint64)  # of equal hashes the leftmost counts
-    width, step = MATCH - ANCHOR + 1, 1
+        return None
+    sums, size = byte_sums(data), len(data) - ANCHOR + 1
+    hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(size)[1])
+    low = (hashes & ~PLACE) | np.arange(size, dtype=np.uint64)  # of equal hashes the leftmost counts
     reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
+    while reach < MATCH - ANCHOR + 1:
+        step = min(reach, MATCH - ANCHOR + 1 - reach)
         low = np.minimum(low[:-step], low[step:])
         reach += step
-    place = (low & PLACE).astype(np.int64)
-    doc = np.repeat(np.arange(len(limits) - 1), np.diff(limits))[:count]
-    inside = np.flatnonzero(limits[doc + 1] >= np.arange(count) + MATCH)
-    if not len(inside):
-        return segments(data[:0], limits[:1])
-    new = np.ones(len(inside), bool)
-    new[1:] = (place[inside[1:]] != place[inside[:-1]]) | (doc[inside[1:]] != doc[inside[:-1]])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(inside)) - 1
-    return Segments(doc[inside[first]], inside[first], inside[last] + MATCH, hashes[place[inside[first]]])
+    whole = np.ones(count, bool)  # strings that end in the document where they start
+    for end in limits[1:-1].tolist():
+        whole[max(end - MATCH + 1, 0):end] = False
+    inside = np.flatnonzero(whole)
+    place = (low[inside] & PLACE).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))  # no two documents share an anchor's place
+    if not len(first):
+        return None
+    start, last = inside[first], inside[np.append(first[1:], len(inside)) - 1]
+    return np.searchsorted(limits, start, "right") - 1, start, last + MATCH, hashes[place[first]]
 
 
 def front_coded(keys: list[bytes]) -> tuple[np.ndarray, bytes]:
@@ -149,42 +165,43 @@ def merged(runs: list[tuple[list[int], list[int]]], width: int) -> Iterator[tupl
             node >>= 1
 
 
-def runs_of(found: dict[bytes, list[int]], width: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """Sorted front-coded runs of strings with (smallest doc_id, count), dealt
-    over buckets by a checksum, so that common beginnings don't meet in one."""
-    dealt: dict[int, list[bytes]] = {}
-    for text in found:
-        dealt.setdefault(zlib.crc32(text) % buckets, []).append(text)
-    for bucket, texts in sorted(dealt.items()):
-        keys = sorted(t.ljust(width - 1, b"\0") + bytes([len(t)]) for t in texts)
-        held = [found[k[:k[-1]]] for k in keys]
-        yield bucket, frozen(*front_coded(keys), np.array(held, np.int64))
-
-
-def merge_bucket(width: int):
-    """For every run of a bucket: each string's smallest doc_id and count overall."""
-    def merge(table: pa.Table) -> pa.Table:
-        blocks, runs, held = table.column("block").to_pylist(), [], []
-        for blob in table.column("run").to_pylist():
-            common, rests, values = thawed(blob)
-            runs.append((decoded(common, rests, width), common.tolist()))
-            held.append(values.tolist())
-        at, groups, number = [0] * len(runs), [[] for _ in runs], -1
-        least, counts = [], []
-        for run, same in merged(runs, width):
-            doc, count = held[run][at[run]]
-            at[run] += 1
-            if same:
-                least[number] = min(least[number], doc)
-                counts[number] += count
-            else:
-                number += 1
-                least.append(doc)
-                counts.append(count)
-            groups[run].append(number)
-        overall = np.stack([least, counts], 1)
-        return pa.table({"block": blocks, "reply": [frozen(table.column("bucket")[0].as_py(), overall[g]) for g in groups]})
-    return merge
+def sorted_runs(texts: list[bytes], held: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Front-coded runs of distinct segments with their rows of ``held`` and
+    their numbers. A key is the segment, filled up to WIDTH, and its length.
+    Buckets go by a checksum, so that common beginnings don't meet in one."""
+    dealt: list[list[tuple[bytes, int]]] = [[] for _ in range(buckets)]
+    for number, text in enumerate(texts):
+        dealt[zlib.crc32(text) % buckets].append((text.ljust(WIDTH, b"\0") + bytes((len(text),)), number))
+    for bucket, keys in enumerate(dealt):
+        if keys:
+            keys.sort()
+            numbers = np.array([number for _, number in keys], np.int32)
+            yield bucket, frozen(*front_coded([key for key, _ in keys]), held[numbers], numbers)
+
+
+def merge_segments(table: pa.Table) -> pa.Table:
+    """For every run of a bucket: each segment's smallest doc_id and count overall."""
+    runs, held, numbers = [], [], []
+    for blob in table.column("run").to_pylist():
+        common, rests, values, own = thawed(blob)
+        numbers.append(own)
+        runs.append((decoded(common, rests, WIDTH + 1), common.tolist()))
+        held.append(values.tolist())
+    at, groups, number = [0] * len(runs), [[] for _ in runs], -1
+    least, counts = [], []
+    for run, same in merged(runs, WIDTH + 1):
+        doc, count = held[run][at[run]]
+        at[run] += 1
+        if same:
+            least[number] = min(least[number], doc)
+            counts[number] += count
+        else:
+            number += 1
+            least.append(doc)
+            counts.append(count)
+        groups[run].append(number)
+    overall = np.stack([least, counts], 1)
+    return pa.table({"block": table.column("block"), "reply": [frozen(n, overall[g]) for n, g in zip(numbers, groups)]})
 
 
 def merge_hashes(table: pa.Table) -> pa.Table:
@@ -200,16 +217,38 @@ def merge_hashes(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block"), "reply": replies})
 
 
+def merge_fingerprints(table: pa.Table) -> pa.Table:
+    """For every run of a bucket: each fingerprint's smallest doc_id overall."""
+    parts = [thawed(blob) for blob in table.column("run").to_pylist()]
+    high, low, doc = (np.concatenate(p) for p in zip(*parts))
+    order, group = grouped(high, low)
+    least = np.minimum.reduceat(doc[order], np.flatnonzero(np.diff(group[order], prepend=-1)))[group]
+    limits = np.cumsum([0, *[len(p[0]) for p in parts]])
+    bucket = table.column("bucket")[0].as_py()
+    return pa.table({"block": table.column("block"),
+                     "reply": [frozen(bucket, least[a:b]) for a, b in zip(limits[:-1], limits[1:])]})
+
+
+def grouped(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of fingerprints, and the number of each one's group in that order."""
+    order = np.lexsort((low, high))
+    new = np.zeros(len(order), np.int64)
+    new[1:] = (high[order[1:]] != high[order[:-1]]) | (low[order[1:]] != low[order[:-1]])
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new)
+    return order, group
+
+
 class Block:
-    """Documents of one block with the answers that it has got so far."""
+    """Documents of one block."""
 
     def __init__(self, payload: bytes, buckets: int):
         self.ids, self.limits, self.text = thawed(payload)
-        self.buckets = buckets
-        self.found = segments(np.frombuffer(self.text, np.uint8), self.limits)
+        self.data, self.buckets = np.frombuffer(self.text, np.uint8), buckets
 
     def hash_runs(self) -> Iterator[tuple[int, bytes]]:
-        hashes, counts = np.unique(self.found.anchor, return_counts=True)
+        """Distinct anchors of the block with their counts, by bucket."""
+        hashes, counts = np.unique(segments(self.data, self.limits).anchor, return_counts=True)
         bucket, value = hashes % np.uint64(self.buckets), (hashes // np.uint64(self.buckets)).astype(np.uint32)
         order = np.lexsort((value, bucket))
         limits = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
@@ -217,9 +256,10 @@ class Block:
             if b > a:
                 yield i, frozen(value[order[a:b]], counts[order[a:b]].astype(np.int32))
 
-    def candidates(self, replies: list[bytes]) -> list[tuple[int, int, int, bytes, int]]:
-        """Segments whose anchor repeats: (document, start, end, string, anchors)."""
-        buckets = np.uint64(self.buckets)
+    def chosen(self, replies: list[bytes]) -> bytes:
+        """Segments whose anchor repeats: documents, starts, ends and how often
+        the anchor occurs."""
+        found, buckets = segments(self.data, self.limits), np.uint64(self.buckets)
         keys, totals = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for bucket, values, counts in map(thawed, replies):
             keys.append(values.astype(np.uint64) * buckets + np.uint64(bucket))
@@ -227,64 +267,74 @@ class Block:
         known, total = np.concatenate(keys), np.concatenate(totals)
         order = np.argsort(known)
         known, total = known[order], total[order]
-        own = (self.found.anchor // buckets).astype(np.uint32).astype(np.uint64) * buckets + self.found.anchor % buckets
+        own = (found.anchor // buckets).astype(np.uint32).astype(np.uint64) * buckets + found.anchor % buckets
         at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
         hit = np.flatnonzero(known[at] == own) if len(known) else np.zeros(0, np.int64)
-        f = self.found
-        return [(d, a, b, self.text[a:b], n) for d, a, b, n in zip(
-            f.doc[hit].tolist(), f.start[hit].tolist(), f.end[hit].tolist(), total[at[hit]].tolist())]
-
-    def held(self, candidates: list) -> dict[bytes, list[int]]:
-        """Each distinct segment with its smallest doc_id here and its count."""
-        out: dict[bytes, list[int]] = {}
-        ids = self.ids.tolist()
-        for doc, _, _, text, _ in candidates:
-            entry = out.setdefault(text, [ids[doc], 0])
-            entry[0], entry[1] = min(entry[0], ids[doc]), entry[1] + 1
-        return out
-
-    def answered(self, found: dict[bytes, list[int]], width: int, replies: list[bytes]) -> dict[bytes, list[int]]:
-        """What all blocks hold of the strings in ``found``."""
-        dealt: dict[int, list[bytes]] = {}
-        for text in found:
-            dealt.setdefault(zlib.crc32(text) % self.buckets, []).append(text)
-        out = {}
-        for bucket, values in map(thawed, replies):
-            keys = sorted(t.ljust(width - 1, b"\0") + bytes([len(t)]) for t in dealt[bucket])
-            out.update(zip((k[:k[-1]] for k in keys), values.tolist()))
-        return out
-
-    def single_strings(self, held: dict[bytes, list[int]], overall: dict[bytes, list[int]],
-                       candidates: list) -> dict[bytes, list[int]]:
-        """Strings of segments that no earlier document holds whole although
-        their anchor also occurs in other segments."""
-        out: dict[bytes, list[int]] = {}
-        for text, anchors in {c[3]: c[4] for c in candidates}.items():
-            doc, (least, count) = held[text][0], overall[text]
-            if least == doc and count < anchors:
-                for i in range(len(text) - MATCH + 1):
-                    part = text[i:i + MATCH]
-                    entry = out.setdefault(part, [doc, 1])
-                    entry[0] = min(entry[0], doc)
-        return out
-
-    def removed(self, candidates: list, overall: dict[bytes, list[int]], strings: dict[bytes, list[int]]) -> np.ndarray:
+        return frozen(found.doc[hit].astype(np.int32), found.start[hit].astype(np.int32),
+                      (found.end[hit] - found.start[hit]).astype(np.uint8), total[at[hit]].astype(np.int32))
+
+    def choose(self, chosen: bytes) -> None:
+        """Take up chosen segments: each distinct one gets its smallest doc_id
+        here and its count."""
+        self.doc, start, size, self.anchors = thawed(chosen)
+        self.start, self.end = start.astype(np.int64), start.astype(np.int64) + size
+        numbers: dict[bytes, int] = {}
+        text = self.text
+        self.number = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip(
+            self.start.tolist(), self.end.tolist())], np.int64)
+        self.distinct = list(numbers)
+        least = np.full(len(numbers), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.number, self.ids[self.doc])
+        self.held = np.stack([least, np.bincount(self.number, minlength=len(numbers))], 1)
+
+    def learn(self, replies: list[bytes]) -> None:
+        """Take up what all blocks hold: settled segments are in an earlier
+        document; open ones are not, though their anchor has other segments."""
+        overall = np.zeros_like(self.held)
+        for numbers, values in map(thawed, replies):
+            overall[numbers] = values
+        least, count = overall[self.number].T
+        self.settled = np.flatnonzero(least < self.ids[self.doc])
+        self.open = np.flatnonzero((least == self.ids[self.doc]) & (count < self.anchors))
+        sizes = self.end[self.open] - self.start[self.open] - MATCH + 1
+        owner = np.repeat(np.arange(len(self.open)), sizes)
+        self.places = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + self.start[self.open][owner]
+        self.place_doc = self.ids[self.doc[self.open]][owner]
+        sums, half = byte_sums(self.data), MATCH // 2
+        high = range_hashes(sums, self.places, self.places + MATCH)
+        low = mixed(range_hashes(sums, self.places, self.places + half) * np.uint64(BASE) + range_hashes(
+            sums, self.places + half, self.places + MATCH)).astype(np.uint32)
+        order, self.group = grouped(high, low)
+        first = order[np.flatnonzero(np.diff(self.group[order], prepend=-1))]
+        self.least = np.minimum.reduceat(self.place_doc[order], np.flatnonzero(
+            np.diff(self.group[order], prepend=-1))) if len(order) else self.place_doc
+        self.high, self.low = high[first], low[first]
+
+    def fingerprint_buckets(self) -> Iterator[tuple[int, np.ndarray]]:
+        bucket = (self.high % np.uint64(self.buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        limits = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        for i, (a, b) in enumerate(zip(limits[:-1], limits[1:])):
+            if b > a:
+                yield i, order[a:b]
+
+    def fingerprint_runs(self) -> Iterator[tuple[int, bytes]]:
+        """Distinct strings of open segments with their smallest doc_id here."""
+        for bucket, own in self.fingerprint_buckets():
+            yield bucket, frozen(self.high[own], self.low[own], self.least[own])
+
+    def removed(self, replies: list[bytes]) -> np.ndarray:
         """Which bytes of the block go."""
-        edges, ids = np.zeros(len(self.text) + 1, np.int32), self.ids.tolist()
-        for doc, start, end, text, anchors in candidates:
-            least, count = overall[text]
-            if least < ids[doc]:
-                edges[start] += 1
-                edges[end] -= 1
-            elif count < anchors:
-                for i in range(len(text) - MATCH + 1):
-                    if strings[text[i:i + MATCH]][0] < ids[doc]:
-                        edges[start + i] += 1
-                        edges[start + i + MATCH] -= 1
+        edges, least, buckets = np.zeros(len(self.data) + 1, np.int64), self.least.copy(), dict(self.fingerprint_buckets())
+        for bucket, values in map(thawed, replies):
+            least[buckets[bucket]] = values
+        gone = self.places[least[self.group] < self.place_doc] if len(self.places) else self.places
+        for start, end in ((self.start[self.settled], self.end[self.settled]), (gone, gone + MATCH)):
+            edges += np.bincount(start, minlength=len(edges)) - np.bincount(end, minlength=len(edges))
         return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 128) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = 8 << 20, buckets: int = 64) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` for every row of ``docs``.
 
     ``kept`` holds the UTF-8 bytes of ``text`` that stay, ``removed`` the byte
@@ -316,58 +366,60 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 1
             yield block()
 
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = written(named.filter("doc_id is not null").mapInArrow(gather, "block long, payload binary"), "text-blocks")
+    blocks = written_by(named.filter("doc_id is not null").mapInArrow(gather, "block long, payload binary"), "block", "text_blocks")
 
-    def each(frame: DataFrame, work, schema: str) -> DataFrame:
-        """``work(block, replies...)`` for every row; yields (bucket, run)."""
-        names = [c for c in frame.columns if c not in ("block", "payload")]
+    def each(answers: list[DataFrame], work, schema: str) -> DataFrame:
+        """Rows that ``work(number, block, *answers)`` makes of every block."""
+        frame = blocks
+        for answer in answers:
+            frame = frame.join(answer.hint("merge"), "block", "left")
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    yield from work(row["block"], Block(row["payload"], buckets), *[row[n] or [] for n in names])
+                    number, payload, *given = (column[i].as_py() for column in batch.columns)
+                    yield from work(number, Block(payload, buckets), *[g or [] for g in given])
         return frame.mapInArrow(apply, schema)
 
-    def sent(block: int, runs: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-        for bucket, run in runs:
-            yield pa.RecordBatch.from_pydict({"bucket": [bucket], "block": [block], "run": [run]})
-
-    def exchanged(frame: DataFrame, work, merge, name: str) -> DataFrame:
+    def exchanged(answers: list[DataFrame], runs, merge, name: str) -> DataFrame:
         """Send runs to their buckets, merge them there, gather the replies by block."""
-        runs = each(frame, work, "bucket long, block long, run binary")
-        replies = runs.groupBy("bucket").applyInArrow(merge, "block long, reply binary")
+        def send(number: int, block: Block, *given) -> Iterator[pa.RecordBatch]:
+            for bucket, run in runs(block, *given):
+                yield pa.RecordBatch.from_pydict({"bucket": [bucket], "block": [number], "run": [run]})
+
+        replies = each(answers, send, "bucket long, block long, run binary").groupBy("bucket").applyInArrow(
+            merge, "block long, reply binary")
         return written(replies.groupBy("block").agg(F.collect_list("reply").alias(name)), name)
 
-    def ask_segments(number: int, block: Block, anchors: list[bytes]) -> Iterator[pa.RecordBatch]:
-        yield from sent(number, runs_of(block.held(block.candidates(anchors)), WIDTH + 1, buckets))
+    def choose(number: int, block: Block, anchors: list[bytes]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"block": [number], "chosen": [block.chosen(anchors)]})
 
-    def known(block: Block, anchors: list[bytes], whole: list[bytes]) -> tuple:
-        candidates = block.candidates(anchors)
-        held = block.held(candidates)
-        overall = block.answered(held, WIDTH + 1, whole)
-        return candidates, overall, block.single_strings(held, overall, candidates)
+    def segment_runs(block: Block, chosen: bytes) -> Iterator[tuple[int, bytes]]:
+        block.choose(chosen)
+        return sorted_runs(block.distinct, block.held, buckets)
 
-    def ask_strings(number: int, block: Block, anchors: list[bytes], whole: list[bytes]) -> Iterator[pa.RecordBatch]:
-        yield from sent(number, runs_of(known(block, anchors, whole)[2], MATCH + 1, buckets))
+    def string_runs(block: Block, chosen: bytes, whole: list[bytes]) -> Iterator[tuple[int, bytes]]:
+        block.choose(chosen)
+        block.learn(whole)
+        return block.fingerprint_runs()
 
-    def finish(number: int, block: Block, anchors: list[bytes], whole: list[bytes], single: list[bytes]) -> Iterator[pa.RecordBatch]:
-        candidates, overall, strings = known(block, anchors, whole)
-        gone = block.removed(candidates, overall, block.answered(strings, MATCH + 1, single))
-        data, rows = np.frombuffer(block.text, np.uint8), []
+    def finish(number: int, block: Block, chosen: bytes, whole: list[bytes], single: list[bytes]) -> Iterator[pa.RecordBatch]:
+        block.choose(chosen)
+        block.learn(whole)
+        gone, rows = block.removed(single), []
         for doc, a, b in zip(block.ids.tolist(), block.limits[:-1].tolist(), block.limits[1:].tolist()):
             edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2).tolist()
-            rows.append({"doc_id": doc, "n_bytes": b - a, "kept": data[a:b][~gone[a:b]].tobytes(),
+            rows.append({"doc_id": doc, "n_bytes": b - a, "kept": block.data[a:b][~gone[a:b]].tobytes() if edges else block.text[a:b],
                          "removed": [{"start": x, "end": y} for x, y in edges]})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
             ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
-    anchors = exchanged(blocks, lambda number, block: sent(number, block.hash_runs()), merge_hashes, "anchors")
-    asked = blocks.join(anchors, "block", "left")
-    whole = exchanged(asked, ask_segments, merge_bucket(WIDTH + 1), "whole")
-    single = exchanged(asked.join(whole, "block", "left"), ask_strings, merge_bucket(MATCH + 1), "single")
-    done = each(asked.join(whole, "block", "left").join(single, "block", "left"), finish, schema)
+    anchors = exchanged([], Block.hash_runs, merge_hashes, "anchors")
+    chosen = written(each([anchors], choose, "block long, chosen binary"), "chosen")
+    whole = exchanged([chosen], segment_runs, merge_segments, "whole")
+    single = exchanged([chosen, whole], string_runs, merge_fingerprints, "single")
+    done = each([chosen, whole, single], finish, schema)
     nameless = named.filter("doc_id is null").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.encode("text", "UTF-8").alias("kept"),
         F.array().cast("array<struct<start:long,end:long>>").alias("removed"))

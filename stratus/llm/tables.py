@@ -23,6 +23,16 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def written_by(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``written``, but stored in buckets by ``key``: joins on it move only
+    the other side. The table is registered in the session's catalog."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts in ``column`` of each piece hold
