@@ -300,10 +300,13 @@ class Block:
         owner = np.repeat(np.arange(len(self.open)), sizes)
         self.places = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + self.start[self.open][owner]
         self.place_doc = self.ids[self.doc[self.open]][owner]
-        sums, half = byte_sums(self.data), MATCH // 2
-        high = range_hashes(sums, self.places, self.places + MATCH)
-        low = mixed(range_hashes(sums, self.places, self.places + half) * np.uint64(BASE) + range_hashes(
-            sums, self.places + half, self.places + MATCH)).astype(np.uint32)
+        # hashed in a copy of the open segments alone, which is small
+        pieces = b"".join([self.distinct[n] for n in self.number[self.open].tolist()])
+        sums, half = byte_sums(np.frombuffer(pieces, np.uint8)), MATCH // 2
+        at = np.arange(len(owner)) + (MATCH - 1) * owner
+        high = range_hashes(sums, at, at + MATCH)
+        low = mixed(range_hashes(sums, at, at + half) * np.uint64(BASE) + range_hashes(
+            sums, at + half, at + MATCH)).astype(np.uint32)
         order, self.group = grouped(high, low)
         first = order[np.flatnonzero(np.diff(self.group[order], prepend=-1))]
         self.least = np.minimum.reduceat(self.place_doc[order], np.flatnonzero(
@@ -334,7 +337,7 @@ class Block:
         return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = 8 << 20, buckets: int = 64) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 64) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` for every row of ``docs``.
 
     ``kept`` holds the UTF-8 bytes of ``text`` that stay, ``removed`` the byte

@@ -77,6 +77,12 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: n
     return who[wanted], values[wanted].view(np.int64)
 
 
+def sketch_words(band: np.ndarray | int) -> np.ndarray:
+    """64-bit words of a parity sketch: at least four bits a shingle, so that
+    few differing shingles share a bit."""
+    return np.maximum(1, 2 ** np.maximum(np.asarray(band, np.int64) + 3, 6) // 64)
+
+
 def describe(texts: pa.Array, share: float) -> dict[str, pa.Array]:
     """Size, digest, signatures and sketch of each text's shingle set."""
     hashes, first = distinct_shingles(texts)
@@ -93,7 +99,7 @@ def describe(texts: pa.Array, share: float) -> dict[str, pa.Array]:
     who, values = (np.concatenate(x) for x in zip(*[signatures(hashes, owner, sizes, b, differences) for b in (band, below)]))
     order = np.argsort(who, kind="stable")
     limits = np.searchsorted(who[order], np.arange(len(sizes) + 1)).astype(np.int32)
-    bits = np.where(sizes > 0, np.maximum(64, 2 ** (band + 1)), 0)
+    bits = np.where(sizes > 0, 64 * sketch_words(band), 0)
     at = np.concatenate([[0], np.cumsum(bits)])
     place = at[owner] + (hashes & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
     sketch = np.packbits((np.bincount(place, minlength=at[-1]) & 1).astype(bool)).tobytes()
@@ -104,7 +110,7 @@ def describe(texts: pa.Array, share: float) -> dict[str, pa.Array]:
 
 def folded(sketches: list[bytes], band: int) -> np.ndarray:
     """Sketches as rows of 64-bit words, all as long as ``band`` asks for."""
-    width = max(1, 2 ** (band + 1) // 64)
+    width = int(sketch_words(band))
     out = np.zeros((len(sketches), width), np.uint64)
     lengths = np.array([len(s) // 8 for s in sketches])
     for length in np.unique(lengths):
