@@ -4,9 +4,8 @@
 from stratus.functions.time import (epoch_to_text, utc_date, utc_text,
                                     stamp_to_timestamp)
 from stratus.functions.units import kelvin_to_celsius
-from stratus.functions.documents import (first_description, is_corrupt,
-                                         parse_documents, pretty_json,
-                                         is_usable_response, has_keys, ends_as_object,
+from stratus.functions.documents import (first_description, is_object, pretty_json,
+                                         is_usable_response, has_keys,
                                          with_documents, text_value,
                                          number_value, types_ok)
 from stratus.functions.naming import (snapshot_name, name_city, name_stamp,
@@ -17,8 +16,8 @@ from stratus.functions.text import fold_key, lower_key
 
 __all__ = [
     "epoch_to_text", "utc_date", "utc_text", "stamp_to_timestamp",
-    "kelvin_to_celsius", "first_description", "is_corrupt", "parse_documents",
-    "pretty_json", "is_usable_response", "has_keys", "ends_as_object", "with_documents",
+    "kelvin_to_celsius", "first_description", "is_object",
+    "pretty_json", "is_usable_response", "has_keys", "with_documents",
     "text_value", "number_value", "types_ok", "snapshot_name",
     "name_city", "name_stamp", "name_fetched_at", "name_fetch_date",
     "NAME_PATTERN", "request_url", "redact_secret", "fold_key", "lower_key",

@@ -4,30 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, RAW_DOCUMENT_SCHEMA
+from stratus.schema import CORRUPT_COLUMN, RAW_DOCUMENT_SCHEMA
 
-# White space allowed around JSON values: space, tab, line feed, carriage return.
-_JSON_SPACE = " \t\n\r"
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_documents(text: Column | str, schema=DOCUMENT_SCHEMA) -> Column:
-    """JSON text -> struct with the typed schema, as a Column (the jobs use
-    ``with_documents``, which also checks text and number leaves).
+def alone(text: Column | str, element: str | T.StructType, then) -> Column:
+    """``then(value, bad)`` for a text read as exactly one JSON value.
 
-    A document that is not one JSON object, or whose read fields have the
-    wrong JSON type (an integer written with a decimal point, an object in
-    place of an array, ...), keeps its text in ``_corrupt_record``; blank
-    text gives a null struct. Both count as corrupt (see ``is_corrupt``).
+    Spark's reader stops after the first value, so the text is read as the
+    only element of an array: text before or after the value, a second value
+    or none, quotes or numbers that JSON doesn't know all make it bad.
     """
-    return F.from_json(_col(text), schema, _PARSE_OPTIONS)
+    schema = T.StructType([T.StructField("only", T.ArrayType(element)),
+                           T.StructField(CORRUPT_COLUMN, T.StringType())])
+    read = F.from_json(F.concat(F.lit('{"only":['), _col(text), F.lit("]}")), schema, _PARSE_OPTIONS)
+
+    def judge(r: Column) -> Column:
+        value = F.get(r.getField("only"), 0)
+        bad = (r.isNull() | r.getField(CORRUPT_COLUMN).isNotNull() | value.isNull()
+               | (F.size(r.getField("only")) != 1))
+        return then(value, F.coalesce(bad, F.lit(True)))
+    return F.get(F.transform(F.array(read), judge), 0)
+
+
+def is_object(text: Column | str) -> Column:
+    """Whether the text is one complete JSON object; never null."""
+    return alone(text, T.StructType([T.StructField("-", T.StringType())]), lambda value, bad: ~bad)
 
 
 def _is_text(v: Column) -> Column:
@@ -78,19 +90,11 @@ def with_documents(df, text_col: str, out_col: str = "doc"):
     nor inline a generator's output into each reference, so every text is
     parsed and checked exactly once however often the result is used.
     """
-    parsed_doc = F.from_json(F.col(text_col), RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
-    raw = df.select("*", F.inline(F.array(F.struct(parsed_doc.alias(out_col)))))
-    doc = F.col(out_col)
-    bad = (doc.isNull() | doc.getField(CORRUPT_COLUMN).isNotNull()
-           | ~F.coalesce(types_ok(doc), F.lit(True)) | ~ends_as_object(text_col))
-    return raw.select("*", F.inline(F.array(F.struct(bad.alias("is_corrupt")))))
-
-
-def is_corrupt(doc: Column | str) -> Column:
-    """True for a document from ``parse_documents`` that failed to parse
-    with the typed schema (``with_documents`` adds a stricter flag)."""
-    d = _col(doc)
-    return d.isNull() | d.getField(CORRUPT_COLUMN).isNotNull()
+    parsed = alone(text_col, RAW_DOCUMENT_SCHEMA,
+                   lambda value, bad: F.struct(value.alias(out_col), bad.alias("_not_one_object")))
+    raw = df.select("*", F.inline(F.array(parsed)))
+    bad = F.col("_not_one_object") | ~F.coalesce(types_ok(F.col(out_col)), F.lit(True))
+    return raw.select("*", F.inline(F.array(F.struct(bad.alias("is_corrupt"))))).drop("_not_one_object")
 
 
 def first_description(weather: Column | str) -> Column:
@@ -99,18 +103,9 @@ def first_description(weather: Column | str) -> Column:
     return text_value(F.get(_col(weather), 0).getField("description"))
 
 
-def ends_as_object(text: Column | str) -> Column:
-    """True when the text ends with a closing brace (JSON white space may
-    follow): Spark's JSON functions stop after the first value, so this
-    catches text left after it."""
-    trimmed = F.rtrim(_col(text), F.lit(_JSON_SPACE))
-    return F.coalesce(trimmed.endswith("}"), F.lit(False))
-
-
 def has_keys(text: Column | str) -> Column:
     """True when the text is one JSON object with at least one key."""
-    return (F.coalesce(F.size(F.json_object_keys(_col(text))) > 0, F.lit(False))
-            & ends_as_object(text))
+    return F.coalesce(F.size(F.json_object_keys(_col(text))) > 0, F.lit(False)) & is_object(text)
 
 
 def is_usable_response(status: Column | str = "status",

@@ -80,10 +80,9 @@ def explode_first_entries(parsed: DataFrame, keep: list[str] | None = None) -> D
     pairs = F.col("_pairs")
     firsts = F.filter(pairs, lambda x, i: (i == 0) | ~(
         F.get(pairs, i - 1).getField("dt").eqNullSafe(x.getField("dt"))))
-    exploded = sorted_pairs.select(*keep, F.col("doc"), F.explode(firsts).alias("x"))
-    return exploded.select(*keep, text_value(F.col("doc.city.name")).alias("city_name"),
-                           F.col("x.pos").alias("pos"),
-                           F.get(F.col("doc.list"), F.col("x.pos")).alias("entry"))
+    entries = F.transform(firsts, lambda x: F.struct(
+        x.getField("pos").alias("pos"), F.get(F.col("doc.list"), x.getField("pos")).alias("entry")))
+    return sorted_pairs.select(*keep, text_value(F.col("doc.city.name")).alias("city_name"), F.inline(entries))
 
 
 def forecast_fields(entry: Column) -> list[Column]:

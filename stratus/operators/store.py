@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.documents import ends_as_object
+from stratus.functions.documents import is_object
 from stratus.functions.naming import name_city, name_fetch_date, name_fetched_at
 from stratus.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -54,27 +54,30 @@ def dedupe_snapshot_names(store: DataFrame) -> DataFrame:
 
 def superseded_paths(store: DataFrame) -> DataFrame:
     """Paths of files replaced by a later copy of the same name: every
-    named file except each name's newest (found by partial aggregation,
-    then an anti-join on the unique paths)."""
+    named file of a name stored more than once, except the name's newest.
+    Such names are rare, so the join has one small side."""
     named = store.where(F.col("snapshot_name").isNotNull()).select("snapshot_name", "path",
                                                                    "modification_time")
-    current = (named.groupBy("snapshot_name").agg(F.min(_newest_file_key()).alias("best"))
-               .select(F.col("best.path").alias("path")))
-    return named.select("path").join(current, "path", "left_anti")
+    repeated = (named.groupBy("snapshot_name")
+                .agg(F.min(_newest_file_key()).alias("best"), F.count("*").alias("copies"))
+                .where("copies > 1").select("snapshot_name", F.col("best.path").alias("newest")))
+    return named.join(repeated, "snapshot_name").where("path != newest").select("path")
 
 
-def current_files(store: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def current_files(store: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  rows: DataFrame | None = None) -> DataFrame:
     """The store's current documents: named files that no later copy of the
     same name replaces, all columns kept.
 
     Deciding which copy is current needs only metadata. The replaced paths
     are found from the narrow columns (``superseded_paths``), and the store
     is then anti-joined with them: broadcast when their count is small (the usual
-    case, as re-stored names are rare), a shuffle join otherwise. The wide
-    ``content`` column is never shuffled on the broadcast path.
+    case, as re-stored names are rare), a shuffle join otherwise. Pass
+    already parsed documents as ``rows`` to filter those instead, so that no
+    join ever moves their text.
     """
     replaced = broadcast_if_small(superseded_paths(store), max_broadcast_rows)
-    return (store.where(F.col("snapshot_name").isNotNull())
+    return ((store if rows is None else rows).where(F.col("snapshot_name").isNotNull())
             .join(replaced, "path", "left_anti"))
 
 
@@ -162,7 +165,7 @@ def conformance_status(parsed: DataFrame, text_col: str = "content") -> DataFram
     the text is tokenised a second time only for corrupt documents.
     """
     entries = F.col("doc.list")
-    not_object = F.json_object_keys(text_col).isNull() | ~ends_as_object(text_col)
+    not_object = ~is_object(text_col)
     status = (F.when(F.col("is_corrupt"),
                      F.when(not_object, F.lit("invalid_json")).otherwise(F.lit("type_mismatch")))
               .when(entries.isNull() | (F.size(entries) == 0), F.lit("no_entries"))

@@ -12,7 +12,8 @@ from stratus.sources.tables import read_store
 
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current files of the store, parsed once with the declared schema."""
-    return flatten.parse_store(st.current_files(read_store(spark, data_dir)))
+    store = read_store(spark, data_dir)
+    return st.current_files(store, rows=flatten.parse_store(store.where("snapshot_name is not null")))
 
 
 def flattened_rows(spark: SparkSession, data_dir: str, first_per_time: bool = False):

@@ -64,9 +64,12 @@ def append_with_audit(spark: SparkSession, batch: DataFrame, target: str,
     existed = sinks.table_exists(spark, target, fmt)
     before = sinks.count_rows(spark, target, fmt) if existed else 0
     written_obs = Observation("rows_written")
-    observed = batch.select(*FORECAST_ROW_COLUMNS).observe(
-        written_obs, F.count(F.lit(1)).alias("rows_written"))
-    sinks.append_table(observed, target, fmt)
+    rows, layout = batch.select(*FORECAST_ROW_COLUMNS), []
+    if existed:
+        table = sinks.read_target(spark, target, fmt)
+        rows, layout = sinks.matching(rows, table), sinks.layout_of(table)
+    observed = rows.observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
+    sinks.append_table(observed, target, fmt, layout)
     written = written_obs.get["rows_written"]
     read = rows_read.get["rows_read"] if rows_read is not None else written
     after = sinks.count_rows(spark, target, fmt)
@@ -86,7 +89,7 @@ def append_forecasts(spark: SparkSession, data_dir: str, target: str,
     returns the target after the load."""
     batch, obs = deduplicated_batch(spark, data_dir)
     append_with_audit(spark, batch, target, obs, fmt)
-    return sinks.read_target(spark, target, fmt)
+    return sinks.read_target(spark, target, fmt).select(*FORECAST_ROW_COLUMNS)
 
 
 def load_audit(spark: SparkSession, data_dir: str, target: str,
@@ -97,10 +100,12 @@ def load_audit(spark: SparkSession, data_dir: str, target: str,
 
 
 def compact_history(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table with its distinct rows in one overwrite."""
+    """Replace the table with its distinct rows in one overwrite; it stays
+    partitioned as it was."""
     table = sinks.read_target(spark, target, fmt)
-    return sinks.replace_table(dedupe.compact(table), target,
-                               fresh_folder(spark, "compact-staging"), fmt)
+    layout = sinks.layout_of(table)
+    rows = sinks.laid_out(dedupe.compact(table.drop(*layout)), layout)
+    return sinks.replace_table(rows, target, fresh_folder(spark, "compact-staging"), fmt, layout).drop(*layout)
 
 
 MAX_LISTED_DATES = 10_000
@@ -110,7 +115,8 @@ def merge_newest_forecasts(spark: SparkSession, data_dir: str, target: str,
                            fmt: str = "parquet") -> DataFrame:
     """Upsert the current snapshots' rows into the table so that each city
     and forecast time keeps only its newest row; merging again changes
-    nothing. Rows with a null city or forecast time are dropped.
+    nothing. Rows with a null city or forecast time are dropped from the
+    result; those that another load appended stay in the table.
 
     The merged table is kept partitioned by ``forecast_date`` (the first
     ten characters of ``forecast_time``). The first merge of a table in any
@@ -149,6 +155,7 @@ def backfill_forecast_table(spark: SparkSession, data_dir: str, target: str | No
     target = target or fresh_folder(spark, "forecast-table")
     rows = forecast_jobs.dedupe_forecasts(spark, data_dir)
     dated = rows.withColumn("fetch_date", utc_date("fetched_at"))
+    sinks.ensure_layout(spark, target, ["fetch_date"], fresh_folder(spark, "layout-staging"), fmt)
     sinks.overwrite_partitions(dated, target, ["fetch_date"], fmt)
     schema = T.StructType(FORECAST_ROW_SCHEMA.fields + [T.StructField("fetch_date", T.DateType())])
     if sinks.is_path(target):

@@ -3,9 +3,8 @@
 Documents are always read with a declared schema instead of an inferred
 one: inference costs an extra pass, drifts between runs (whole numbers
 become integers, empty arrays become strings) and cannot tell a mistyped
-document from a good one. The jobs read ``RAW_DOCUMENT_SCHEMA``, whose text
-and number leaves are VARIANT so their JSON types can be checked;
-``DOCUMENT_SCHEMA`` is the same document fully typed. Fields only reported
+document from a good one. Text and number leaves of ``RAW_DOCUMENT_SCHEMA``
+are VARIANT so that their JSON types can be checked. Fields only reported
 (``city.id``, ``weather[].id`` and ``weather[].main``) are declared as
 strings so that they never make a document corrupt; numbers among them are
 cast later.
@@ -17,33 +16,11 @@ from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-CONDITION = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("main", T.StringType()),
-    T.StructField("description", T.StringType()),
-])
-
-ENTRY = T.StructType([
-    T.StructField("dt", T.LongType()),
-    T.StructField("main", T.StructType([
-        T.StructField("temp", T.DoubleType()),
-        T.StructField("pressure", T.LongType()),
-    ])),
-    T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
-    T.StructField("weather", T.ArrayType(CONDITION)),
-])
-
 CITY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
 ])
 
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("city", CITY),
-    T.StructField("list", T.ArrayType(ENTRY)),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
 # The reader's view of a document: leaves whose JSON type Spark's typed
 # reader cannot enforce (text fields accept numbers, number fields accept
 # quoted "NaN") are read as VARIANT and checked, then cast.
@@ -69,7 +46,6 @@ RAW_DOCUMENT_SCHEMA = T.StructType([
         T.StructField("name", T.VariantType()),
     ])),
     T.StructField("list", T.ArrayType(RAW_ENTRY)),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 FORECAST_COLUMNS = [

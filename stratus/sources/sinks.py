@@ -8,6 +8,9 @@ failed write raises to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stratus.functions.time import utc_date
 
 
 def is_path(target: str) -> bool:
@@ -30,6 +33,43 @@ def read_target(spark: SparkSession, target: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(target)
 
 
+#: Partition columns that loads add to forecast rows, with how to derive them.
+#: ``batch_id`` numbers a stream's batches; other loads leave it empty.
+LAYOUTS = {
+    "forecast_date": lambda: F.substring("forecast_time", 1, 10),
+    "fetch_date": lambda: utc_date("fetched_at"),
+    "batch_id": lambda: F.lit(None).cast("bigint"),
+}
+
+
+def layout_of(table: DataFrame) -> list[str]:
+    """The partition columns of a forecast table."""
+    return [name for name in LAYOUTS if name in table.columns]
+
+
+def laid_out(rows: DataFrame, layout: list[str]) -> DataFrame:
+    """``rows`` with exactly the given partition columns, derived anew."""
+    return rows.drop(*LAYOUTS).withColumns({name: LAYOUTS[name]() for name in layout})
+
+
+def matching(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table``, so that an append keeps its
+    layout; columns that ``rows`` lacks are null."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in table.schema.fields
+               if f.name not in rows.columns and f.name not in LAYOUTS}
+    return laid_out(rows.withColumns(missing), layout_of(table)).select(*table.columns)
+
+
+def ensure_layout(spark: SparkSession, target: str, layout: list[str], staging: str,
+                  fmt: str = "parquet") -> None:
+    """Store an existing table anew if it has other partition columns: Spark
+    doesn't see rows beside the partitions of a folder."""
+    if table_exists(spark, target, fmt):
+        table = read_target(spark, target, fmt)
+        if layout_of(table) != layout:
+            replace_table(laid_out(table, layout), target, staging, fmt, layout)
+
+
 def count_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> int:
     """Row count of the target; 0 when it does not exist."""
     if not table_exists(spark, target, fmt):
@@ -72,7 +112,7 @@ def replace_table(df: DataFrame, target: str, staging: str, fmt: str = "parquet"
     """
     df.write.format(fmt).mode("errorifexists").save(staging)
     staged = df.sparkSession.read.format(fmt).load(staging)
-    writer = staged.write.format(fmt).mode("overwrite")
+    writer = staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if is_path(target):
@@ -126,7 +166,6 @@ def append_store_rows(docs: DataFrame, store_table: str) -> None:
     table is only ever appended to. The path is derived from the name, the
     content and the write time, so a retried task writes the same row.
     """
-    from pyspark.sql import functions as F
     from stratus.functions.naming import name_fetch_date
     written_at = F.current_timestamp()
     digest = F.md5(F.concat_ws("\u0000", "snapshot_name", "payload", written_at.cast("string")))

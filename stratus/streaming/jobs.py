@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from stratus.schema import FORECAST_ROW_COLUMNS, FORECAST_ROW_SCHEMA, RESPONSE_SCHEMA, STORE_SCHEMA
 from stratus.session import fresh_folder
+from stratus.sources import sinks
 from stratus.sources.tables import RESPONSES, STORE, stream_table
 
 
@@ -67,7 +68,11 @@ def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Append each new stored file's rows to ``target``: flattened, lowest
     position per (snapshot, city, forecast time) within the file, with the
     file's path. Files without a snapshot name are ignored; corrupt files
-    give no rows. Each file is processed once across stops and restarts."""
+    give no rows. Each file is processed once across stops and restarts. A
+    target that other loads filled keeps its rows and is partitioned by batch."""
+    spark = stream.sparkSession
+    sinks.ensure_layout(spark, target, ["batch_id"], fresh_folder(spark, "layout-staging"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = batch.where(F.col("snapshot_name").isNotNull())
         rows = flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True,

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stratus.functions.documents import has_keys
 from stratus.operators import audit, dedupe, flatten
 from stratus.schema import STORE_SCHEMA
 
@@ -47,6 +48,13 @@ CORRUPT = [
     '{"city": {"name": "Beta"}, "list": [{"dt": 1704067200, "wind": {"speed": true}}]}',
     '{"city": {"name": "Beta"}, "list": [{"dt": "1704067200"}]}',
     '{"city": {"name": "Beta"}, "list": []} trailing text',
+    '{"list": []} {"list": []}',
+    '{"list": []}, {"list": []}',
+    '{"list": []} junk}',
+    '{"list": []}}',
+    "{'list': []}",
+    '{"list": [{"dt": 1704067200, "main": {"temp": NaN}}]}',
+    "null", "[]", " ",
 ]
 EMPTY = ['{"city": {"name": "Gamma"}, "list": []}', '{"city": {"name": "Gamma"}}',
          '{"cod": "404", "message": "city not found"}']
@@ -108,3 +116,11 @@ def test_dedupe_laws(spark):
 def test_empty_table_summary(spark):
     empty = _rows(spark, [(NAME, EDGE)]).where(F.lit(False))
     assert tuple(audit.table_summary(empty).collect()[0]) == (0, None, None, 0)
+
+
+def test_responses_must_hold_exactly_one_object(spark):
+    bad = ['{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1} junk}', "{'a': 1}", '{"a": NaN}', '{"a": 1}}',
+           "{}", "null", "[]", "", None, '{"a": [1}']
+    good = ['{"a": 1}', ' {"a": {"b": [1, null]}} \n']
+    rows = spark.createDataFrame([(t, t in good) for t in bad + good], "payload string, good boolean")
+    assert rows.where(has_keys("payload") != F.col("good")).collect() == []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratus.plans import load_jobs, load_sql, store_sql
 from stratus.plans.forecast_sql import DEDUPED_ROWS
 from stratus.sources.tables import read_history, read_responses, read_store, read_store_files
+from stratus.streaming import jobs as streaming
 from tests.compare import assert_same_rows, normalise
 
 ROWS = ("city_name, forecast_time, temperature_celsius, pressure, wind_speed, description, "
@@ -188,3 +189,30 @@ def test_catalog_targets(spark, sf_small):
     assert rows.count() == audit_row.rows_written
     rows = load_jobs.backfill_forecast_table(spark, sf_small, "forecasts_test.by_date")
     assert rows.count() == audit_row.rows_written
+
+
+def test_loads_of_every_kind_keep_each_others_rows(spark, sf_tiny, scratch):
+    target = _copy_history(spark, sf_tiny, f"{scratch}/table")
+    count = lambda: spark.read.parquet(target).count()
+
+    def appended():
+        row = load_jobs.load_audit(spark, sf_tiny, target).first()
+        assert row.rows_written > 0
+        assert row.rows_after == row.rows_before + row.rows_written == count()
+
+    appended()
+    load_jobs.merge_newest_forecasts(spark, sf_tiny, target)
+    merged = count()
+    appended()
+    load_jobs.compact_history(spark, target)
+    # rows without city or time that the append brought have no key to merge by
+    assert load_jobs.merge_newest_forecasts(spark, sf_tiny, target).count() == merged
+    undated = spark.read.parquet(target).where("fetched_at is null").count()
+    load_jobs.backfill_forecast_table(spark, sf_tiny, target)
+    assert spark.read.parquet(target).where("fetched_at is null").count() == undated > 0
+    appended()
+    before = count()
+    stream = streaming.stream_table(spark, sf_tiny, streaming.STORE, streaming.STORE_SCHEMA, None)
+    streaming.ingest_incremental(stream, target, f"{scratch}/progress")
+    assert count() > before
+    appended()
