@@ -45,7 +45,7 @@ class TextTokenizer:
     special tokens by the file's own tokenizer.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         import tiktoken
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as file:
