@@ -208,14 +208,16 @@ def link_texts(docs: DataFrame, percent: int = 75, bucket_rows: int = 20_000, bl
     buckets = max(64, holders.count() // bucket_rows)
 
     def candidates(groups: DataFrame | None) -> DataFrame:
-        """Pairs to compare exactly: one for each document and signature, then
-        all between different ``groups``."""
+        """Pairs to compare exactly: at first one for each document and some of
+        its signatures, then all between different ``groups``."""
         every = groups is not None
         known = first.select("doc_id", "n_shingles", "sketch")
         known = known.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumnRenamed(
             "component", "group") if every else known.withColumn("group", F.col("doc_id"))
         block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-        rows = (holders.join(known.withColumn("group", F.coalesce("group", "doc_id")), "doc_id")
+        # similar sets share many signatures: a quarter of them finds most groups at first
+        asked = holders if every else holders.filter(F.col("signature").bitwiseAND(0x60) == 0)
+        rows = (asked.join(known.withColumn("group", F.coalesce("group", "doc_id")), "doc_id")
                 .withColumn("blocks", F.ceil(F.col("holders") / block_rows))
                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                 .select("doc_id", "signature", "n_shingles", "sketch", "group",
