@@ -243,7 +243,10 @@ def link_texts(docs: DataFrame, percent: int = 75, bucket_rows: int = 20_000, bl
         pairs = written(pairs, "candidate-pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = written(docs.join(written(ends, "candidates"), "doc_id", "left_semi"), "candidate-texts")
-        side = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
+
+        def side(end: str) -> DataFrame:
+            return texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
+
         return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long"), "text-links")
 
     near = links(candidates(None))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,11 +106,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000,
     counts = written(placed.groupBy("label", "cell").agg(
         F.ceil(F.count_if(F.col("asks")) / block_rows).cast("int").alias("ask_blocks"),
         F.ceil(F.count_if(~F.col("asks")) / block_rows).cast("int").alias("own_blocks")), "list-sizes").filter("own_blocks > 0")
-    block = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
-    every = lambda n: F.sequence(F.lit(0), n - 1)
+
+    def block(count: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("node"), count).cast("int"))
+
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
     blocks = (placed.join(counts, ["label", "cell"])
-              .withColumn("ask_block", F.explode(F.when(F.col("asks"), F.array(block(F.col("ask_blocks")))).otherwise(every(F.col("ask_blocks")))))
-              .withColumn("own_block", F.explode(F.when(F.col("asks"), every(F.col("own_blocks"))).otherwise(F.array(block(F.col("own_blocks"))))))
+              .withColumn("ask_block", F.explode(F.when(F.col("asks"), block("ask_blocks")).otherwise(every("ask_blocks"))))
+              .withColumn("own_block", F.explode(F.when(F.col("asks"), every("own_blocks")).otherwise(block("own_blocks"))))
               .drop("ask_blocks", "own_blocks"))
 
     def compare(table: pa.Table) -> pa.Table:
