@@ -258,6 +258,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     # exploding a one-element array keeps the optimiser from repeating the search per column
     once = found.select("doc_id", F.explode(F.array("spans")).alias("spans"))
     base = F.filter("spans", lambda s: s["base"])
-    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+
     return once.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS[:4]],
                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
