@@ -125,3 +125,25 @@ def temperature_extremes(newest: DataFrame, n: int = 10) -> DataFrame:
                           "city_name", "forecast_time", "temperature_celsius")
 
     return side("hottest", t.desc()).unionByName(side("coldest", t.asc()))
+
+
+def hourly_forecasts(newest: DataFrame, longest_gap_hours: int = 3) -> DataFrame:
+    """Each city's newest temperatures at every full hour, on a straight line
+    between neighbouring forecasts that are close enough; longer gaps and the
+    time before the first and after the last forecast stay empty."""
+    at = F.unix_seconds(text_to_timestamp("forecast_time"))
+    by_time = Window.partitionBy("city_name").orderBy("at")
+    rows = (newest.where("temperature_celsius is not null").select("city_name", at.alias("at"), "temperature_celsius")
+            .where("at is not null")
+            .withColumn("next_at", F.lead("at").over(by_time))
+            .withColumn("next_temperature", F.lead("temperature_celsius").over(by_time)))
+    near = F.col("next_at") - F.col("at") <= longest_gap_hours * 3600
+    first = F.ceil(F.col("at") / 3600)
+    last = F.when(near, F.ceil(F.col("next_at") / 3600) - 1).otherwise(F.floor(F.col("at") / 3600))
+    hours = rows.where(first <= last).withColumn("hour", F.explode(F.sequence(first * 3600, last * 3600, F.lit(3600).cast("long"))))
+    own = F.col("hour") == F.col("at")
+    between = F.col("temperature_celsius") + (F.col("next_temperature") - F.col("temperature_celsius")) * (
+        F.col("hour") - F.col("at")) / (F.col("next_at") - F.col("at"))
+    return hours.select("city_name", F.timestamp_seconds("hour").alias("forecast_hour"),
+                        F.when(own, F.col("temperature_celsius")).otherwise(between).alias("temperature_celsius"),
+                        (~own).alias("interpolated"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import fetch
-from stratus.sources.tables import read_cities, read_responses
+from stratus.operators import fetch, schedule
+from stratus.sources.tables import read_cities, read_responses, read_schedule
 
 
 def request_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,11 @@ def city_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def cities_never_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.cities_never_fetched(read_cities(spark, data_dir),
                                       read_responses(spark, data_dir))
+
+
+def planned_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.planned_fetch_outcomes(read_schedule(spark, data_dir), read_responses(spark, data_dir))
+
+
+def fetch_latency_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.fetch_latency_by_city(read_schedule(spark, data_dir), read_responses(spark, data_dir))

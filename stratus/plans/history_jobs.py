@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import audit, dedupe
-from stratus.sources.tables import read_history
+from stratus.operators import audit, cities, dedupe
+from stratus.sources.tables import read_cities, read_history
 
 
 def newest_forecast_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,7 @@ def forecast_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratus.plans import forecast_jobs
     return dedupe.forecast_table_drift(dedupe.newest_per_key(read_history(spark, data_dir)),
                                        forecast_jobs.newest_forecasts(spark, data_dir))
+
+
+def history_with_city_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities.with_city_ids(read_history(spark, data_dir), read_cities(spark, data_dir))

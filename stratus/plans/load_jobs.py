@@ -220,15 +220,17 @@ def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class DailyLoadReport:
+    """``appended`` holds the flattened rows; ``audit`` and ``summary`` are None
+    when no target was loaded."""
     appended: DataFrame
-    audit: LoadAudit
+    audit: LoadAudit | None
     null_profile: DataFrame
-    summary: DataFrame
+    summary: DataFrame | None
     corrupt_documents: int
 
 
 def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: str,
-                        target: str, fmt: str = "parquet", layout: str = "table") -> DailyLoadReport:
+                        target: str | None = None, fmt: str = "parquet", layout: str = "table") -> DailyLoadReport:
     """The daily run over one run's responses.
 
     1. Store each usable payload once under its snapshot name.
@@ -238,10 +240,14 @@ def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: s
     4. Keep the lowest position per snapshot, city and forecast time, and
        append to the target (created when missing), audited.
     5. Summarise the whole target.
+    Without a target the run ends after the profile and returns all flattened
+    rows. The run's documents are picked once and kept in a working table.
     Error texts of failed fetches are never stored or returned, so the API
     key never reaches an output.
     """
-    docs = usable_documents(responses)
+    picked = fresh_folder(spark, "run-documents")
+    usable_documents(responses).write.parquet(picked)
+    docs = spark.read.parquet(picked)
     store_documents(docs, store_root, layout)
     stored = docs.withColumn("name_city", name_city("snapshot_name"))
     newest = dedupe.keep_first(stored.where(F.col("name_city").isNotNull()), ["name_city"],
@@ -249,22 +255,21 @@ def daily_forecast_load(spark: SparkSession, responses: DataFrame, store_root: s
     if newest.select("snapshot_name").limit(1).count() == 0:
         raise FileNotFoundError("no usable snapshot in this run")
     parsed = flatten.parse_store(newest.select("snapshot_name", "fetched_at", "payload"), "payload")
-    parsed = parsed.cache()
-    profile_rows = flatten.flatten_forecasts(parsed, fetched_at_from_name=False)
+    flat = fresh_folder(spark, "run-forecasts")
+    observed, read_obs = entry_count_metric(parsed)
+    flatten.flatten_forecasts(observed, fetched_at_from_name=False).write.parquet(flat)
+    corrupt = read_obs.get["corrupt"]
+    profile_rows = spark.read.schema(FORECAST_ROW_SCHEMA).parquet(flat)
     profile = audit.null_profile(profile_rows).unionByName(
         audit.row_count(profile_rows).select(F.lit("rows").alias("column_name"),
                                              F.col("rows").alias("null_count")))
     profile = spark.createDataFrame(profile.collect(), profile.schema)
-    observed, read_obs = entry_count_metric(parsed)
-    batch = flatten.flatten_forecasts(observed, first_per_time=True, fetched_at_from_name=False)
+    if target is None:
+        return DailyLoadReport(profile_rows, None, profile, None, corrupt)
+    batch = dedupe.keep_first(profile_rows, ["snapshot_name", "city_name", "forecast_time"], [F.col("pos").asc()])
     load = append_with_audit(spark, batch, target, read_obs, fmt)
-    corrupt = read_obs.get["corrupt"]
-    parsed.unpersist()
-    appended = flatten.flatten_forecasts(flatten.parse_store(
-        newest.select("snapshot_name", "fetched_at", "payload"), "payload"),
-        first_per_time=True, fetched_at_from_name=False)
     summary = audit.table_summary(sinks.read_target(spark, target, fmt))
-    return DailyLoadReport(appended, load, profile, summary, corrupt)
+    return DailyLoadReport(batch, load, profile, summary, corrupt)
 
 
 QUARANTINE_SCHEMA = T.StructType([

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.documents import text_value, with_documents
-from stratus.operators import flatten, store as st
+from stratus.operators import fields, flatten, store as st
 from stratus.sources.tables import read_cities, read_store
 
 
@@ -90,3 +90,9 @@ def restored_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days inside each active city's stored range without a snapshot."""
     return st.missing_daily_snapshots(read_store(spark, data_dir), read_cities(spark, data_dir))
+
+
+def store_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field paths and JSON types of all current documents."""
+    store = read_store(spark, data_dir)
+    return fields.schema_inventory(st.current_files(store, rows=fields.with_fields(store.where("snapshot_name is not null"))))

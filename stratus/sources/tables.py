@@ -1,4 +1,4 @@
-"""Readers for the four project tables.
+"""Readers for the project tables.
 
 The tables are Parquet; reads go through ``spark.read`` so that column
 pruning and filter push-down reach the scan. Each reader takes the folder
@@ -14,6 +14,8 @@ STORE = "forecast_snapshots"
 RESPONSES = "fetch_responses"
 CITIES = "forecast_cities"
 HISTORY = "forecast_history"
+SCHEDULE = "fetch_schedule"
+OBSERVED = "observed_weather"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +47,16 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY)
 
 
+def read_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned fetches: ``slot_id, city, planned_at, started_at``."""
+    return read_table(spark, data_dir, SCHEDULE)
+
+
+def read_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured weather per city and hour."""
+    return read_table(spark, data_dir, OBSERVED)
+
+
 def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

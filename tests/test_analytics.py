@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_small, duck_small, job, reference):
-    assert assert_same_rows(job(spark, sf_small), duck_small, reference) >= 0
+    assert_same_rows(job(spark, sf_small), duck_small, reference)
 
 
 def test_reloaded_snapshots_found_in_larger_table(spark, data_root):

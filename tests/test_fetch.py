@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import http.client
 import json
 import urllib.parse
 
+from stratus.plans.load_jobs import daily_forecast_load
 from stratus.plans.pipeline import run_pipeline
 from stratus.sources.fetch import fetch_forecasts
 
@@ -54,3 +56,27 @@ def test_pipeline_loads_one_snapshot_per_city(spark, scratch):
     # Rows carry the response's exact fetch time, not the whole-second stamp.
     fetched = {r.city: r.fetched_at for r in log}
     assert all(r.fetched_at == fetched[r.city_name] for r in rows)
+
+
+def test_broken_answers_become_rows(spark):
+    """Made-up answers: one cut off in transit, one that is not UTF-8."""
+    def broken(url, timeout):
+        if "Cut" in url:
+            raise http.client.IncompleteRead(b"{")
+        return 200, b"\xff".decode("utf-8")
+
+    cities = spark.createDataFrame([("Cut",), ("Bytes",)], "city string").coalesce(1)
+    fetched = fetch_forecasts(cities, KEY, transport=broken, retries=0)
+    rows = {r.city: r for r in fetched.collect()}
+    assert "IncompleteRead" in rows["Cut"].error and "UnicodeDecodeError" in rows["Bytes"].error
+    assert all(r.status is None and r.payload is None and KEY not in r.error for r in rows.values())
+    assert fetched.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_daily_run_without_target_keeps_every_entry(spark, scratch):
+    responses = fetch_forecasts(spark.createDataFrame([("Alpha",), ("Nowhere",)], "city string"), KEY,
+                                transport=fake_transport, retries=0)
+    report = daily_forecast_load(spark, responses, f"{scratch}/raw")
+    assert [r.pos for r in report.appended.orderBy("pos").collect()] == [0, 1]
+    assert report.audit is None and report.summary is None
+    assert {r.column_name: r.null_count for r in report.null_profile.collect()}["description"] == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratus.plans import load_jobs, load_sql, store_sql
 from stratus.plans.forecast_sql import DEDUPED_ROWS
+from stratus.sources import sinks
 from stratus.sources.tables import read_history, read_responses, read_store, read_store_files
 from stratus.streaming import jobs as streaming
 from tests.compare import assert_same_rows, normalise
@@ -216,3 +217,24 @@ def test_loads_of_every_kind_keep_each_others_rows(spark, sf_tiny, scratch):
     streaming.ingest_incremental(stream, target, f"{scratch}/progress")
     assert count() > before
     appended()
+
+
+def test_loads_share_one_table_without_losing_rows(spark, sf_small, duck_small, scratch):
+    """Each job finds the rows that the one before left, in a path and in the
+    catalog."""
+    for target in (f"{scratch}/shared", "forecasts_test.shared"):
+        writer = spark.read.parquet(f"{sf_small}/forecast_history.parquet").write
+        writer.parquet(target) if "/" in target else writer.saveAsTable(target)
+
+        def rows():
+            spark.catalog.clearCache()
+            return sinks.read_target(spark, target).select(*ROWS.split(", "))
+
+        merged = load_jobs.merge_newest_forecasts(spark, sf_small, target).count()
+        assert rows().count() == merged
+        audit = load_jobs.load_audit(spark, sf_small, target).collect()[0]
+        assert (audit.rows_before, audit.rows_after) == (merged, merged + audit.rows_written) and audit.rows_written > 0
+        distinct = rows().distinct().count()
+        load_jobs.compact_history(spark, target)
+        assert rows().count() == distinct
+        assert load_jobs.merge_newest_forecasts(spark, sf_small, target).count() == merged
