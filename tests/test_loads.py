@@ -222,6 +222,7 @@ def test_loads_of_every_kind_keep_each_others_rows(spark, sf_tiny, scratch):
 def test_loads_share_one_table_without_losing_rows(spark, sf_small, duck_small, scratch):
     """Each job finds the rows that the one before left, in a path and in the
     catalog."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS forecasts_test")
     for target in (f"{scratch}/shared", "forecasts_test.shared"):
         writer = spark.read.parquet(f"{sf_small}/forecast_history.parquet").write
         writer.parquet(target) if "/" in target else writer.saveAsTable(target)
