@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import utc_date
+from stratus.session import fresh_folder
 
 
 def is_path(target: str) -> bool:
@@ -112,12 +113,13 @@ def replace_table(df: DataFrame, target: str, staging: str, fmt: str = "parquet"
     """
     df.write.format(fmt).mode("errorifexists").save(staging)
     staged = df.sparkSession.read.format(fmt).load(staging)
-    writer = staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = staged.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if is_path(target):
-        writer.save(target)
+        writer.option("partitionOverwriteMode", "static").save(target)
     else:
+        # a catalog table would keep that option, and later merges would empty it
         _ensure_database(df.sparkSession, target)
         writer.saveAsTable(target)
     return staged
@@ -134,8 +136,17 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str],
     else:
         _ensure_database(df.sparkSession, target)
         if df.sparkSession.catalog.tableExists(target):
-            (df.select(*df.sparkSession.table(target).columns).write
-             .option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True))
+            # such an insert can't read its own table, as merges do, so the rows are
+            # stored first; it takes the overwrite mode from the session only
+            spark, copy = df.sparkSession, fresh_folder(df.sparkSession, "partition-staging")
+            df.select(*spark.table(target).columns).write.parquet(copy)
+            conf, mode = spark.conf, "spark.sql.sources.partitionOverwriteMode"
+            before = conf.get(mode)
+            conf.set(mode, "dynamic")
+            try:
+                spark.read.parquet(copy).write.insertInto(target, overwrite=True)
+            finally:
+                conf.set(mode, before)
         else:
             writer.saveAsTable(target)
 
