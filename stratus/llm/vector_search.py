@@ -54,7 +54,7 @@ def scan(query: np.ndarray, blocks: list[np.ndarray], best: int) -> np.ndarray:
 
 
 def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int = 20_000, list_rows: int = 4000,
-           visited: float = 0.8, most_visited: int = 256, block_rows: int = 20_000) -> DataFrame:
+           visited: float = 0.8, most_lists: int = 320, block_rows: int = 20_000) -> DataFrame:
     """The ``best`` vectors of largest cosine for each query, by early-abandoning scans.
 
     ``vectors`` and ``queries`` have ``vec_id, embedding``; a query never finds
@@ -64,21 +64,26 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     take no part, nor do those of another length than most.
 
     Centres are fit to about ``sample`` vectors; every vector is indexed. A
-    query visits the share ``visited`` of all lists, at most ``most_visited``.
-    Lists beyond ``block_rows`` vectors are scanned in blocks by several tasks.
+    query visits the share ``visited`` of all lists, however many there are. Large
+    tables have ``most_lists`` longer lists, as each visit sends the query once
+    more. A task scans at most about ``block_rows`` vectors of a list for as many
+    queries.
     """
     good = vectors.select("vec_id", "embedding").filter(usable(F.col("embedding")))
     size = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     length, fits = (size["size"] if size else 0), F.size("embedding") == (size["size"] if size else 0)
     good, total = good.filter(fits), size["count"] if size else 0
     rows = sampled(good, "embedding", total, sample)
-    centres = centres_of(rows, int(np.clip(total // list_rows, 1, 4096))) if len(rows) else rows
-    visits = int(min(max(np.ceil(visited * len(centres)), 1), most_visited))
+    centres = centres_of(rows, int(np.clip(total // list_rows, 1, most_lists))) if len(rows) else rows
+    visits = max(int(np.ceil(visited * len(centres))), 1)
+    ask_blocks = max(int(np.ceil(queries.count() / block_rows)), 1)
 
     def place(count: int):
+        step = int(np.clip((1 << 16) // count, 1, 2048))  # vectors that are copied to their lists at a time
+
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
+                for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
                     x = units(matrix(part.column("embedding")))
                     order = np.argsort((centres ** 2).sum(1) - 2 * x @ centres.T, axis=1, kind="stable")[:, :count]
                     who = pa.array(np.repeat(np.arange(len(x)), order.shape[1]))
@@ -93,10 +98,12 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
         usable(F.col("embedding")) & fits).mapInArrow(place(visits), schema)
     blocks = written(indexed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")), "list-blocks")
     own = indexed.join(blocks, "cell").withColumns({
-        "block": F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"), "asks": F.lit(False)})
+        "block": F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"),
+        "ask_block": F.explode(F.sequence(F.lit(0), F.lit(ask_blocks - 1))), "asks": F.lit(False)})
     # queries are spread too, so that a popular list doesn't gather them in one task
     ask = asked.join(blocks, "cell").withColumns({
-        "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "asks": F.lit(True)})
+        "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
+        "ask_block": F.pmod(F.xxhash64("vec_id"), F.lit(ask_blocks)).cast("int"), "asks": F.lit(True)})
     turn = rotation(length) if length else None
 
     def compare(table: pa.Table) -> pa.Table:
@@ -115,7 +122,7 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
         query, found, score = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
         return pa.table({"query_id": query, "vec_id": found, "score": score})
 
-    found = own.unionByName(ask).groupBy("cell", "block").applyInArrow(compare, "query_id long, vec_id long, score double")
+    found = own.unionByName(ask).groupBy("cell", "block", "ask_block").applyInArrow(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= best)
             .select("query_id", "rank", "vec_id", "score"))

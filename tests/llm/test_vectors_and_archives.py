@@ -57,6 +57,16 @@ def test_search_finds_most_nearest_vectors(spark):
     assert vector_search.search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_visits_most_of_many_lists(spark):
+    x = np.float32(np.random.default_rng(6).normal(size=(3000, 96)))
+    table = spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(x)], SCHEMA)
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = vector_search.search(table, table.where("vec_id % 60 = 0"), sample=1000, list_rows=3, block_rows=30).collect()
+    near = {(q, int(v)) for q in range(0, 3000, 60) for v in np.argsort(-(x @ x[q]))[1:6]}
+    assert len(found) == len(near) == 250
+    assert len(near & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(near)
+
+
 def test_archives_read_back_whatever_the_split(spark, scratch):
     html = [None, "", "short", "<p>é</p>" * 500, "x" * 99, "y" * 100, "y" * 100, "x" * 99, "<p>é</p>" * 500]
     pages = spark.createDataFrame([(i, f"http://e.example/{i} ü", h) for i, h in enumerate(html)], "page_id long, url string, html string")
