@@ -43,6 +43,11 @@ ANCHOR = 32   # bytes of an anchor
 WIDTH = 2 * MATCH - ANCHOR  # of the longest segment
 PLACE = np.uint64((1 << 28) - 1)
 
+# Bytes of memory that merging a bucket takes for each item sent to it.
+TEXT_COST = 6       # a byte of text; about every tenth begins an anchor
+SEGMENT_COST = 400
+STRING_COST = 100
+
 
 def frozen(*parts) -> bytes:
     return zstandard.compress(pickle.dumps(parts, protocol=5), 3)
@@ -242,24 +247,24 @@ def grouped(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Block:
     """Documents of one block."""
 
-    def __init__(self, payload: bytes, buckets: int):
+    def __init__(self, payload: bytes):
         self.ids, self.limits, self.text = thawed(payload)
-        self.data, self.buckets = np.frombuffer(self.text, np.uint8), buckets
+        self.data = np.frombuffer(self.text, np.uint8)
 
-    def hash_runs(self) -> Iterator[tuple[int, bytes]]:
+    def hash_runs(self, buckets: int) -> Iterator[tuple[int, bytes]]:
         """Distinct anchors of the block with their counts, by bucket."""
         hashes, counts = np.unique(segments(self.data, self.limits).anchor, return_counts=True)
-        bucket, value = hashes % np.uint64(self.buckets), (hashes // np.uint64(self.buckets)).astype(np.uint32)
+        bucket, value = hashes % np.uint64(buckets), (hashes // np.uint64(buckets)).astype(np.uint32)
         order = np.lexsort((value, bucket))
-        limits = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        limits = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for i, (a, b) in enumerate(zip(limits[:-1], limits[1:])):
             if b > a:
                 yield i, frozen(value[order[a:b]], counts[order[a:b]].astype(np.int32))
 
-    def chosen(self, replies: list[bytes]) -> bytes:
+    def chosen(self, replies: list[bytes], buckets: int) -> tuple[bytes, int, int]:
         """Segments whose anchor repeats: documents, starts, ends and how often
-        the anchor occurs."""
-        found, buckets = segments(self.data, self.limits), np.uint64(self.buckets)
+        the anchor occurs. Also how many segments and strings these are."""
+        found, buckets = segments(self.data, self.limits), np.uint64(buckets)
         keys, totals = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for bucket, values, counts in map(thawed, replies):
             keys.append(values.astype(np.uint64) * buckets + np.uint64(bucket))
@@ -270,8 +275,9 @@ class Block:
         own = (found.anchor // buckets).astype(np.uint32).astype(np.uint64) * buckets + found.anchor % buckets
         at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
         hit = np.flatnonzero(known[at] == own) if len(known) else np.zeros(0, np.int64)
-        return frozen(found.doc[hit].astype(np.int32), found.start[hit].astype(np.int32),
-                      (found.end[hit] - found.start[hit]).astype(np.uint8), total[at[hit]].astype(np.int32))
+        sizes = found.end[hit] - found.start[hit]
+        return frozen(found.doc[hit].astype(np.int32), found.start[hit].astype(np.int32), sizes.astype(np.uint8),
+                      total[at[hit]].astype(np.int32)), len(hit), int((sizes - MATCH + 1).sum())
 
     def choose(self, chosen: bytes) -> None:
         """Take up chosen segments: each distinct one gets its smallest doc_id
@@ -313,39 +319,42 @@ class Block:
             np.diff(self.group[order], prepend=-1))) if len(order) else self.place_doc
         self.high, self.low = high[first], low[first]
 
-    def fingerprint_buckets(self) -> Iterator[tuple[int, np.ndarray]]:
-        bucket = (self.high % np.uint64(self.buckets)).astype(np.int64)
+    def fingerprint_buckets(self, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+        bucket = (self.high % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        limits = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        limits = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for i, (a, b) in enumerate(zip(limits[:-1], limits[1:])):
             if b > a:
                 yield i, order[a:b]
 
-    def fingerprint_runs(self) -> Iterator[tuple[int, bytes]]:
+    def fingerprint_runs(self, buckets: int) -> Iterator[tuple[int, bytes]]:
         """Distinct strings of open segments with their smallest doc_id here."""
-        for bucket, own in self.fingerprint_buckets():
+        for bucket, own in self.fingerprint_buckets(buckets):
             yield bucket, frozen(self.high[own], self.low[own], self.least[own])
 
-    def removed(self, replies: list[bytes]) -> np.ndarray:
+    def removed(self, replies: list[bytes], buckets: int) -> np.ndarray:
         """Which bytes of the block go."""
-        edges, least, buckets = np.zeros(len(self.data) + 1, np.int64), self.least.copy(), dict(self.fingerprint_buckets())
+        edges, least, places = np.zeros(len(self.data) + 1, np.int64), self.least.copy(), dict(self.fingerprint_buckets(buckets))
         for bucket, values in map(thawed, replies):
-            least[buckets[bucket]] = values
+            least[places[bucket]] = values
         gone = self.places[least[self.group] < self.place_doc] if len(self.places) else self.places
         for start, end in ((self.start[self.settled], self.end[self.settled]), (gone, gone + MATCH)):
             edges += np.bincount(start, minlength=len(edges)) - np.bincount(end, minlength=len(edges))
         return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 64) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 64, bucket_bytes: int = 200 << 20) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` for every row of ``docs``.
 
     ``kept`` holds the UTF-8 bytes of ``text`` that stay, ``removed`` the byte
     ranges that go, as ``(start, end)``. All strings are judged on the input.
     A null text is an empty one; rows that share a doc_id don't remove each
-    other's text; rows without a doc_id stay whole and remove nothing. For
-    larger corpora raise ``block_bytes`` and ``buckets`` together: a task holds
-    one block or one bucket.
+    other's text; rows without a doc_id stay whole and remove nothing.
+
+    A task holds one block or one bucket at a time, and neither grows with the
+    corpus: a block has about ``block_bytes`` of text, and each exchange has
+    ``buckets`` buckets or as many more as it needs for merging one to take
+    about ``bucket_bytes`` of memory.
     """
     schema = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
 
@@ -356,7 +365,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 6
         def block() -> pa.RecordBatch:
             limits = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(t[1]) for t in texts]))])
             payload = frozen(np.concatenate(ids), limits, b"".join(t[0].tobytes() for t in texts))
-            return pa.RecordBatch.from_pydict({"block": [number], "payload": [payload]})
+            return pa.RecordBatch.from_pydict({"block": [number], "payload": [payload], "bytes": [int(limits[-1])]})
 
         for batch in slices(batches, "text", block_bytes // 2):
             ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64))
@@ -369,11 +378,15 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 6
             yield block()
 
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = written_by(named.filter("doc_id is not null").mapInArrow(gather, "block long, payload binary"), "block", "text_blocks")
+    blocks = written_by(named.filter("doc_id is not null").mapInArrow(gather, "block long, payload binary, bytes long"), "block", "text_blocks")
+
+    def enough(items: int | None, cost: int) -> int:
+        """Buckets for an exchange of so many items."""
+        return max(buckets, -(-(items or 0) * cost // bucket_bytes))
 
     def each(answers: list[DataFrame], work, schema: str) -> DataFrame:
         """Rows that ``work(number, block, *answers)`` makes of every block."""
-        frame = blocks
+        frame = blocks.select("block", "payload")
         for answer in answers:
             frame = frame.join(answer.hint("merge"), "block", "left")
 
@@ -381,7 +394,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 6
             for batch in batches:
                 for i in range(batch.num_rows):
                     number, payload, *given = (column[i].as_py() for column in batch.columns)
-                    yield from work(number, Block(payload, buckets), *[g or [] for g in given])
+                    yield from work(number, Block(payload), *[g or [] for g in given])
         return frame.mapInArrow(apply, schema)
 
     def exchanged(answers: list[DataFrame], runs, merge, name: str) -> DataFrame:
@@ -395,21 +408,22 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 6
         return written(replies.groupBy("block").agg(F.collect_list("reply").alias(name)), name)
 
     def choose(number: int, block: Block, anchors: list[bytes]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"block": [number], "chosen": [block.chosen(anchors)]})
+        blob, n_segments, n_strings = block.chosen(anchors, for_anchors)
+        yield pa.RecordBatch.from_pydict({"block": [number], "chosen": [blob], "segments": [n_segments], "strings": [n_strings]})
 
     def segment_runs(block: Block, chosen: bytes) -> Iterator[tuple[int, bytes]]:
         block.choose(chosen)
-        return sorted_runs(block.distinct, block.held, buckets)
+        return sorted_runs(block.distinct, block.held, for_segments)
 
     def string_runs(block: Block, chosen: bytes, whole: list[bytes]) -> Iterator[tuple[int, bytes]]:
         block.choose(chosen)
         block.learn(whole)
-        return block.fingerprint_runs()
+        return block.fingerprint_runs(for_strings)
 
     def finish(number: int, block: Block, chosen: bytes, whole: list[bytes], single: list[bytes]) -> Iterator[pa.RecordBatch]:
         block.choose(chosen)
         block.learn(whole)
-        gone, rows = block.removed(single), []
+        gone, rows = block.removed(single, for_strings), []
         for doc, a, b in zip(block.ids.tolist(), block.limits[:-1].tolist(), block.limits[1:].tolist()):
             edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2).tolist()
             rows.append({"doc_id": doc, "n_bytes": b - a, "kept": block.data[a:b][~gone[a:b]].tobytes() if edges else block.text[a:b],
@@ -418,8 +432,12 @@ def remove_repeats(docs: DataFrame, block_bytes: int = 4 << 20, buckets: int = 6
             ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
             ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
-    anchors = exchanged([], Block.hash_runs, merge_hashes, "anchors")
-    chosen = written(each([anchors], choose, "block long, chosen binary"), "chosen")
+    for_anchors = enough(blocks.agg(F.sum("bytes")).first()[0], TEXT_COST)
+    anchors = exchanged([], lambda block: block.hash_runs(for_anchors), merge_hashes, "anchors")
+    chosen = written(each([anchors], choose, "block long, chosen binary, segments long, strings long"), "chosen")
+    n_segments, n_strings = chosen.agg(F.sum("segments"), F.sum("strings")).first()
+    for_segments, for_strings = enough(n_segments, SEGMENT_COST), enough(n_strings, STRING_COST)
+    chosen = chosen.select("block", "chosen")
     whole = exchanged([chosen], segment_runs, merge_segments, "whole")
     single = exchanged([chosen, whole], string_runs, merge_fingerprints, "single")
     done = each([chosen, whole, single], finish, schema)

@@ -72,6 +72,23 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_larger_corpora_have_more_buckets(docs, monkeypatch):
+    def merged_at_once(**limits) -> int:
+        """Most distinct repeated anchors that a bucket holds."""
+        tables = {}
+        monkeypatch.setattr(repeated_passages, "written", lambda frame, name: tables.setdefault(name, written(frame, name)))
+        kept.append({r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs, block_bytes=20_000, **limits).collect()})
+        held = {}
+        for row in tables["anchors"].collect():
+            for bucket, values, _ in map(repeated_passages.thawed, row.anchors):
+                held.setdefault(bucket, set()).update(values.tolist())
+        return max(map(len, held.values()))
+
+    written, kept = repeated_passages.written, []
+    few, many = merged_at_once(buckets=2), merged_at_once(buckets=2, bucket_bytes=5000)
+    assert many < few / 10 and kept[0] == kept[1]
+
+
 def test_long_chains_form_one_component(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     other = spark.createDataFrame([(100, 102), (101, 102), (103, 103)], "a long, b long")
