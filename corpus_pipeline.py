@@ -31,12 +31,17 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of similar documents.
 
-    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    Rows are told apart by a stored number, so different documents that share a
+    doc_id all stay, as do rows without one.
     """
-    groups = link_texts(docs.filter("doc_id is not null"))
-    kept = written(groups.filter("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    rows = written(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    named = rows.filter("doc_id is not null")
+    groups = link_texts(named.select(F.col("row_number").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_number")
+    first = groups.join(named.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "row_number")).alias("first"))
+    kept = written(first.select("first.row_number"), "kept-documents")
+    return rows.join(kept, "row_number", "left_semi").unionByName(
+        rows.filter("doc_id is null").select("row_number", *docs.columns)).select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

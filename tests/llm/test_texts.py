@@ -89,6 +89,14 @@ def test_larger_corpora_have_more_buckets(docs, monkeypatch):
     assert many < few / 10 and kept[0] == kept[1]
 
 
+def test_different_documents_with_one_id_stay(spark):
+    import corpus_pipeline
+    rows = [(1, "one two three four five six"), (1, "quite another text of seven words here"), (1, "one two three four five six"),
+            (0, "one two three four five six"), (None, "one two three four five six")]
+    found = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def test_long_chains_form_one_component(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     other = spark.createDataFrame([(100, 102), (101, 102), (103, 103)], "a long, b long")
