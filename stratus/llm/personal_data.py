@@ -30,7 +30,7 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 DIGITS = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,512}+(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}+(?![0-9A-Za-z])"
 
 #: Common endings of domains, issuer digits of cards, calling codes.
 DOMAIN_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu")
@@ -140,7 +140,7 @@ def candidates(text: Column) -> Column:
 
     def secret(m: Column) -> Column:
         size = F.length(m["value"])
-        return span(m, "secret", F.lit(False), size.isin(32, 40, 48, 64, 96, 128),
+        return span(m, "secret", F.lit(False), size.isin(32, 40, 48, 64, 96, 128, 256, 512, 1024),
                     m["value"].rlike(r"[0-9]") & m["value"].rlike(r"[A-Fa-f]"))
 
     found = F.concat(spans(EMAIL, email), spans(IP, ip), spans(DIGITS, number), spans(PHONE, phone),

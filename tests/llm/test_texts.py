@@ -153,6 +153,13 @@ def test_personal_data_spans_and_masks(spark, empty):
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def test_long_keys_are_secrets(spark):
+    # Made up for the test: digests of numbers, not anybody's key.
+    key = "".join(hashlib.sha256(bytes([i])).hexdigest() for i in range(16))
+    rows = spark.createDataFrame([(f'key = "{key}" and more',)] * 3, "text string")
+    assert personal_data.mask_personal_data(rows).first().text == 'key = "[SECRET]" and more'
+
+
 def test_classifiers_on_held_out_rows(spark, data_root, empty):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
