@@ -64,16 +64,25 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000,
     ``vectors`` has ``vec_id, embedding, label``. Two rows link if their labels
     are equal and not null and their cosine is at least ``cosine``. Vectors
     that are null, zero or hold null or non-finite components link with
-    nothing, nor do those of another length than most. Equal vectors are compared
-    once. Lists of more than ``block_rows`` vectors are compared block by block.
+    nothing, nor do vectors of different lengths. Equal vectors are compared once.
+    Lists of more than ``block_rows`` vectors are compared block by block.
     Centres and codewords are fit to about ``sample`` vectors; a poor fit costs
     time, not links.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
-    good = vectors.filter(usable(F.col("embedding")) & F.col("label").isNotNull())
-    size = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    fits = usable(F.col("embedding")) & F.col("label").isNotNull()
+    good = vectors.filter(fits)
+    found = vectors.filter(~fits).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component"))
+    for row in good.select(F.size("embedding").alias("length")).distinct().sort("length").collect():
+        found = found.unionByName(link_length(good.filter(F.size("embedding") == row["length"]), cosine, sample, list_rows, block_rows))
+    return found.select(
+        "vec_id", "n_links", F.col("component").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def link_length(good: DataFrame, cosine: float, sample: int, list_rows: int, block_rows: int) -> DataFrame:
+    """``vec_id, n_links, component`` of usable vectors that all have the same length."""
     keys = [F.xxhash64("embedding").alias("key_1"), F.xxhash64(F.lit(1), "embedding").alias("key_2")]
-    good = good.filter(F.size("embedding") == (size["size"] if size else 0)).select("*", *keys)
+    good = good.select("*", *keys)
     distinct = written(good.groupBy("label", "key_1", "key_2").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "distinct-vectors")
     total = distinct.count()
@@ -148,13 +157,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000,
         F.col("label").alias("of_label"), F.col("key_1").alias("of_1"), F.col("key_2").alias("of_2"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component")), "linked-vectors")
-    known = good.select("vec_id", "label", "key_1", "key_2").join(nodes, (F.col("label") == F.col("of_label")) & (
+    return good.select("vec_id", "label", "key_1", "key_2").join(nodes, (F.col("label") == F.col("of_label")) & (
         F.col("key_1") == F.col("of_1")) & (F.col("key_2") == F.col("of_2"))).select("vec_id", "n_links", "component")
-    bad = vectors.filter(~(usable(F.col("embedding")) & F.col("label").isNotNull() &
-                           (F.size("embedding") == (size["size"] if size else 0)))).select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component"))
-    return known.unionByName(bad).select(
-        "vec_id", "n_links", F.col("component").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
 
 
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

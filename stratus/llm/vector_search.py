@@ -61,7 +61,7 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     its own vec_id. Returns ``query_id, rank, vec_id, score``: ranks from 1,
     ties to the smaller vec_id, the score in double precision on the original
     vectors. Vectors that are null, zero or hold null or non-finite components
-    take no part, nor do those of another length than most.
+    take no part. Vectors of different lengths are not compared.
 
     Centres are fit to about ``sample`` vectors; every vector is indexed. A
     query visits the share ``visited`` of all lists, however many there are. Large
@@ -70,9 +70,17 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     queries.
     """
     good = vectors.select("vec_id", "embedding").filter(usable(F.col("embedding")))
-    size = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length, fits = (size["size"] if size else 0), F.size("embedding") == (size["size"] if size else 0)
-    good, total = good.filter(fits), size["count"] if size else 0
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in good.groupBy(F.size("embedding").alias("length")).count().sort("length").collect():
+        fits = F.size("embedding") == size["length"]
+        found = found.unionByName(search_length(good.filter(fits), queries.filter(fits), size["length"], size["count"],
+                                                best, sample, list_rows, visited, most_lists, block_rows))
+    return found
+
+
+def search_length(good: DataFrame, queries: DataFrame, length: int, total: int, best: int, sample: int, list_rows: int,
+                  visited: float, most_lists: int, block_rows: int) -> DataFrame:
+    """``search`` among ``total`` usable vectors that all have the same length."""
     rows = sampled(good, "embedding", total, sample)
     centres = centres_of(rows, int(np.clip(total // list_rows, 1, most_lists))) if len(rows) else rows
     visits = max(int(np.ceil(visited * len(centres))), 1)
@@ -95,7 +103,7 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     schema = T.StructType([T.StructField("cell", T.IntegerType()), good.schema["vec_id"], good.schema["embedding"]])
     indexed = written(good.mapInArrow(place(1), schema), "vector-lists")
     asked = queries.select("vec_id", F.col("embedding").cast(good.schema["embedding"].dataType).alias("embedding")).filter(
-        usable(F.col("embedding")) & fits).mapInArrow(place(visits), schema)
+        usable(F.col("embedding"))).mapInArrow(place(visits), schema)
     blocks = written(indexed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")), "list-blocks")
     own = indexed.join(blocks, "cell").withColumns({
         "block": F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"),
@@ -104,7 +112,7 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     ask = asked.join(blocks, "cell").withColumns({
         "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
         "ask_block": F.pmod(F.xxhash64("vec_id"), F.lit(ask_blocks)).cast("int"), "asks": F.lit(True)})
-    turn = rotation(length) if length else None
+    turn = rotation(length)
 
     def compare(table: pa.Table) -> pa.Table:
         asks, ids = table.column("asks").to_numpy(), table.column("vec_id").to_numpy()

@@ -67,6 +67,14 @@ def test_search_visits_most_of_many_lists(spark):
     assert len(near & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(near)
 
 
+def test_vectors_of_every_length_count(spark):
+    rows = [(i, [1.0, float(i)], 0) for i in range(3)] + [(i, [1.0, 2.0, 3.0], 0) for i in (7, 8)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert {r.vec_id: r.n_links for r in vector_duplicates.link_vectors(table).collect()} == {0: 0, 1: 0, 2: 0, 7: 1, 8: 1}
+    found = vector_search.search(table, table.where("vec_id in (0, 7)")).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {(0, 1, 1), (0, 2, 2), (7, 1, 8)}
+
+
 def test_archives_read_back_whatever_the_split(spark, scratch):
     html = [None, "", "short", "<p>é</p>" * 500, "x" * 99, "y" * 100, "y" * 100, "x" * 99, "<p>é</p>" * 500]
     pages = spark.createDataFrame([(i, f"http://e.example/{i} ü", h) for i, h in enumerate(html)], "page_id long, url string, html string")
