@@ -127,7 +127,7 @@ def fit_quality(docs: DataFrame, sample: int = 4000) -> np.ndarray:
     """Scorer weights learned from ``docs`` alone.
 
     All documents' votes count for the labelers' accuracies; about ``sample``
-    documents, chosen by a hash of their text, train the scorer.
+    distinct texts, chosen by a hash, train the scorer.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -142,7 +142,7 @@ def fit_quality(docs: DataFrame, sample: int = 4000) -> np.ndarray:
         return np.zeros(BUCKETS + 1)
     patterns, counts = np.array([row[:-1] for row in found], np.int64), np.array([row["n"] for row in found], float)
     posteriors = {tuple(p): float(x) for p, x in zip(patterns.tolist(), labeler_posteriors(patterns, counts))}
-    share = min(1.0, sample / counts.sum())
+    share = min(1.0, sample / max(docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0], 1))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -158,7 +158,7 @@ def fit_quality(docs: DataFrame, sample: int = 4000) -> np.ndarray:
             if rows:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], names=["at", "share", "target"])
 
-    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).distinct()
     examples = chosen.mapInArrow(describe, "at binary, share binary, target double").collect()
     return train_scorer(sorted(
         ((np.frombuffer(r["at"], np.int32), np.frombuffer(r["share"], np.float32).astype(float), r["target"]) for r in examples),

@@ -71,17 +71,19 @@ def search(vectors: DataFrame, queries: DataFrame, best: int = 5, sample: int =
     """
     good = vectors.select("vec_id", "embedding").filter(usable(F.col("embedding")))
     found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    for size in good.groupBy(F.size("embedding").alias("length")).count().sort("length").collect():
+    for size in good.groupBy(F.size("embedding").alias("length")).agg(
+            F.count("*").alias("total"), F.approx_count_distinct(F.xxhash64("embedding")).alias("different")).sort("length").collect():
         fits = F.size("embedding") == size["length"]
-        found = found.unionByName(search_length(good.filter(fits), queries.filter(fits), size["length"], size["count"],
-                                                best, sample, list_rows, visited, most_lists, block_rows))
+        found = found.unionByName(search_length(good.filter(fits), queries.filter(fits), size["length"], size["total"],
+                                                size["different"], best, sample, list_rows, visited, most_lists, block_rows))
     return found
 
 
-def search_length(good: DataFrame, queries: DataFrame, length: int, total: int, best: int, sample: int, list_rows: int,
-                  visited: float, most_lists: int, block_rows: int) -> DataFrame:
-    """``search`` among ``total`` usable vectors that all have the same length."""
-    rows = sampled(good, "embedding", total, sample)
+def search_length(good: DataFrame, queries: DataFrame, length: int, total: int, different: int, best: int, sample: int,
+                  list_rows: int, visited: float, most_lists: int, block_rows: int) -> DataFrame:
+    """``search`` among ``total`` usable vectors of one length, of which about
+    ``different`` are distinct."""
+    rows = sampled(good, "embedding", different, sample)
     centres = centres_of(rows, int(np.clip(total // list_rows, 1, most_lists))) if len(rows) else rows
     visits = max(int(np.ceil(visited * len(centres))), 1)
     ask_blocks = max(int(np.ceil(queries.count() / block_rows)), 1)

@@ -30,10 +30,10 @@ def units(rows: np.ndarray) -> np.ndarray:
 
 
 def sampled(vectors: DataFrame, column: str, total: int, limit: int) -> np.ndarray:
-    """About ``limit`` of ``total`` vectors, drawn by a hash, as unit rows."""
+    """About ``limit`` of ``total`` distinct vectors, drawn by a hash, as unit rows."""
     share = min(1.0, limit / max(total, 1))
     drawn = vectors.filter(F.pmod(F.xxhash64(column), F.lit(1 << 30)) <= F.lit(int(share * (1 << 30))))
-    rows = np.array([r[0] for r in drawn.select(column).collect()], np.float64)
+    rows = np.array([r[0] for r in drawn.select(column).distinct().collect()], np.float64)
     return units(rows[np.lexsort(rows.T[:2])]) if len(rows) else rows.reshape(0, 0)
 
 

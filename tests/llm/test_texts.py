@@ -160,6 +160,13 @@ def test_long_keys_are_secrets(spark):
     assert personal_data.mask_personal_data(rows).first().text == 'key = "[SECRET]" and more'
 
 
+def test_copies_train_the_scorer_once(spark, monkeypatch):
+    trained = []
+    monkeypatch.setattr(quality, "train_scorer", trained.extend)
+    quality.fit_quality(spark.createDataFrame([("the same text in all of these rows",)] * 200 + [("and another one",)], "text string"))
+    assert len(trained) == 2
+
+
 def test_classifiers_on_held_out_rows(spark, data_root, empty):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

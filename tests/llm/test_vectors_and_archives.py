@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from stratus.llm import vector_duplicates, vector_search, web_archives
+from stratus.llm import vector_duplicates, vector_search, vectors as vector_helpers, web_archives
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -67,6 +67,11 @@ def test_search_visits_most_of_many_lists(spark):
     assert len(near & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(near)
 
 
+def test_copies_of_a_vector_are_drawn_once(spark):
+    table = spark.createDataFrame([([1.0, 2.0],)] * 200 + [([2.0, 1.0],)], "embedding array<float>")
+    assert len(vector_helpers.sampled(table, "embedding", 2, 10)) == 2
+
+
 def test_vectors_of_every_length_count(spark):
     rows = [(i, [1.0, float(i)], 0) for i in range(3)] + [(i, [1.0, 2.0, 3.0], 0) for i in (7, 8)]
     table = spark.createDataFrame(rows, SCHEMA)
