@@ -58,21 +58,22 @@ def entry_count_metric(parsed: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def append_with_audit(spark: SparkSession, batch: DataFrame, target: str,
-                      rows_read: Observation | None = None, fmt: str = "parquet") -> LoadAudit:
+                      rows_read: Observation | None = None, fmt: str = "parquet",
+                      options: sinks.Options = None) -> LoadAudit:
     """Append ``batch`` to ``target`` (created when missing) and report the
     target's size before and after. Write errors propagate."""
-    existed = sinks.table_exists(spark, target, fmt)
-    before = sinks.count_rows(spark, target, fmt) if existed else 0
+    existed = sinks.table_exists(spark, target)
+    before = sinks.count_rows(spark, target, fmt, options) if existed else 0
     written_obs = Observation("rows_written")
     rows, layout = batch.select(*FORECAST_ROW_COLUMNS), []
     if existed:
-        table = sinks.read_target(spark, target, fmt)
+        table = sinks.read_target(spark, target, fmt, options)
         rows, layout = sinks.matching(rows, table), sinks.layout_of(table)
     observed = rows.observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
-    sinks.append_table(observed, target, fmt, layout)
+    sinks.append_table(observed, target, fmt, layout, options)
     written = written_obs.get["rows_written"]
     read = rows_read.get["rows_read"] if rows_read is not None else written
-    after = sinks.count_rows(spark, target, fmt)
+    after = sinks.count_rows(spark, target, fmt, options)
     return LoadAudit(existed, before, read, written, after)
 
 
@@ -84,28 +85,29 @@ def deduplicated_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, O
 
 
 def append_forecasts(spark: SparkSession, data_dir: str, target: str,
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet", options: sinks.Options = None) -> DataFrame:
     """Append the deduplicated rows of all current snapshots to ``target``;
-    returns the target after the load."""
+    returns the target after the load. ``options`` are those that the format
+    needs to read and write the target."""
     batch, obs = deduplicated_batch(spark, data_dir)
-    append_with_audit(spark, batch, target, obs, fmt)
-    return sinks.read_target(spark, target, fmt).select(*FORECAST_ROW_COLUMNS)
+    append_with_audit(spark, batch, target, obs, fmt, options)
+    return sinks.read_target(spark, target, fmt, options).select(*FORECAST_ROW_COLUMNS)
 
 
 def load_audit(spark: SparkSession, data_dir: str, target: str,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", options: sinks.Options = None) -> DataFrame:
     """The same load as ``append_forecasts``, reported as one audit row."""
     batch, obs = deduplicated_batch(spark, data_dir)
-    return append_with_audit(spark, batch, target, obs, fmt).to_frame(spark)
+    return append_with_audit(spark, batch, target, obs, fmt, options).to_frame(spark)
 
 
 def compact_history(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table with its distinct rows in one overwrite; it stays
+    """Replace the table with its distinct rows in one commit; it stays
     partitioned as it was."""
     table = sinks.read_target(spark, target, fmt)
     layout = sinks.layout_of(table)
     rows = sinks.laid_out(dedupe.compact(table.drop(*layout)), layout)
-    return sinks.replace_table(rows, target, fresh_folder(spark, "compact-staging"), fmt, layout).drop(*layout)
+    return sinks.replace_table(rows, target, fmt, layout).drop(*layout)
 
 
 MAX_LISTED_DATES = 10_000
@@ -120,8 +122,7 @@ def merge_newest_forecasts(spark: SparkSession, data_dir: str, target: str,
 
     The merged table is kept partitioned by ``forecast_date`` (the first
     ten characters of ``forecast_time``). The first merge of a table in any
-    other layout merges it whole, stages the result and replaces the table
-    with it in that layout. Later merges are partition-wise: only the dates
+    other layout merges it whole and replaces the table in one commit. Later merges are partition-wise: only the dates
     the batch touches are read (a partition filter) and overwritten, so a
     daily merge costs the few dates it forecasts, not the whole table.
     """
@@ -130,9 +131,8 @@ def merge_newest_forecasts(spark: SparkSession, data_dir: str, target: str,
     forecast_date = F.substring("forecast_time", 1, 10)
     if "forecast_date" not in table.columns:
         merged = dedupe.newest_per_key(table.select(*FORECAST_ROW_COLUMNS).unionByName(batch))
-        staged = sinks.replace_table(merged.withColumn("forecast_date", forecast_date), target,
-                                     fresh_folder(spark, "merge-staging"), fmt, ["forecast_date"])
-        return staged.select(*FORECAST_ROW_COLUMNS)
+        merged = sinks.replace_table(merged.withColumn("forecast_date", forecast_date), target, fmt, ["forecast_date"])
+        return merged.select(*FORECAST_ROW_COLUMNS)
     dates = batch.where(F.col("forecast_time").isNotNull()).select(
         forecast_date.alias("forecast_date")).distinct()
     listed = [r[0] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
@@ -155,7 +155,7 @@ def backfill_forecast_table(spark: SparkSession, data_dir: str, target: str | No
     target = target or fresh_folder(spark, "forecast-table")
     rows = forecast_jobs.dedupe_forecasts(spark, data_dir)
     dated = rows.withColumn("fetch_date", utc_date("fetched_at"))
-    sinks.ensure_layout(spark, target, ["fetch_date"], fresh_folder(spark, "layout-staging"), fmt)
+    sinks.ensure_layout(spark, target, ["fetch_date"], fmt)
     sinks.overwrite_partitions(dated, target, ["fetch_date"], fmt)
     schema = T.StructType(FORECAST_ROW_SCHEMA.fields + [T.StructField("fetch_date", T.DateType())])
     if sinks.is_path(target):
@@ -179,14 +179,14 @@ STORE_LAYOUTS = ("table", "files")
 def store_documents(docs: DataFrame, store_root: str, layout: str = "table") -> None:
     """Write documents to the raw store.
 
-    ``table``: rows appended to the Parquet store table
+    ``table``: one row per name in the Parquet store table
     ``<store_root>/forecast_snapshots.parquet`` (readable by every job that
     takes ``store_root`` as its data folder); ``files``: one
     ``snapshot_name=<name>`` folder of JSON per document, replaced when the
     name is stored again.
     """
     if layout == "table":
-        sinks.append_store_rows(docs, f"{store_root.rstrip('/')}/forecast_snapshots.parquet")
+        sinks.upsert_store_rows(docs, f"{store_root.rstrip('/')}/forecast_snapshots.parquet")
     elif layout == "files":
         sinks.land_documents(docs, store_root)
     else:

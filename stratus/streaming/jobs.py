@@ -10,6 +10,8 @@ failure rewrites the same output instead of adding to it. Runs use
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,20 @@ from stratus.sources.tables import RESPONSES, STORE, stream_table
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, name: str) -> None:
+    """Run ``handler(batch, number, stream_id)`` for all new data. The id stays
+    with the checkpoint: a restart keeps it, fresh progress gets another."""
+    started = Event()
+
+    def handle(batch: DataFrame, number: int) -> None:
+        started.wait()
+        handler(batch, number, query.id)
+
     query = (stream.writeStream.queryName(name)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(handler)
+             .foreachBatch(handle)
              .trigger(availableNow=True)
              .start())
+    started.set()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -40,7 +51,7 @@ def _fields(*extra: tuple[str, T.DataType]) -> list[T.StructField]:
 
 
 INGESTED_SCHEMA = T.StructType(FORECAST_ROW_SCHEMA.fields + _fields(
-    ("path", T.StringType()), ("batch_id", T.IntegerType())))
+    ("path", T.StringType()), ("batch_id", T.StringType())))
 FILES_SCHEMA = T.StructType(_fields(("path", T.StringType()), ("snapshot_name", T.StringType()),
                                     ("modification_time", T.TimestampType()),
                                     ("batch_id", T.IntegerType())))
@@ -65,25 +76,34 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 # --- ingest_incremental --------------------------------------------------
 
 def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append each new stored file's rows to ``target``: flattened, lowest
-    position per (snapshot, city, forecast time) within the file, with the
-    file's path. Files without a snapshot name are ignored; corrupt files
-    give no rows. Each file is processed once across stops and restarts. A
-    target that other loads filled keeps its rows and is partitioned by batch."""
+    """Append each new stored file's rows to ``target`` (a path or a catalog
+    table): flattened, lowest position per (snapshot, city, forecast time) within
+    the file, with the file's path. Files without a snapshot name are ignored;
+    corrupt files give no rows.
+
+    Any number of streams and other loads can fill one table. Every batch has a
+    partition named after its stream and number, which a replay overwrites. When
+    another load stores the table in its own layout, the batches in it are
+    logged, and a replay of these adds nothing.
+    """
     spark = stream.sparkSession
-    sinks.ensure_layout(spark, target, ["batch_id"], fresh_folder(spark, "layout-staging"))
+    sinks.ensure_layout(spark, target, ["batch_id"], columns={"path": "string"})
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int, stream_id: str) -> None:
+        name = f"{stream_id}-{number}"
+        if sinks.is_remembered(spark, target, name):
+            return
         named = batch.where(F.col("snapshot_name").isNotNull())
         rows = flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True,
                                          keep=["path"])
-        _write_batch_partition(rows, target, batch_id)
+        sinks.overwrite_partitions(rows.withColumn("batch_id", F.lit(name)), target, ["batch_id"])
 
     _run(stream, checkpoint, handle, "ingest_incremental")
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return _read(spark, target, INGESTED_SCHEMA).select(*FORECAST_ROW_COLUMNS, "path")
+    table = _read(spark, target, INGESTED_SCHEMA) if sinks.is_path(target) else spark.table(target)
+    return table.select(*FORECAST_ROW_COLUMNS, "path")
 
 
 def ingest_incremental_job(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -119,7 +139,7 @@ def newest_forecast_stream(stream: DataFrame, work: str, checkpoint: str) -> Non
     """
     files_path, rows_path, result_path = f"{work}/files", f"{work}/rows", f"{work}/result"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, stream_id: str) -> None:
         spark = batch.sparkSession
         named = batch.where(F.col("snapshot_name").isNotNull())
         _write_batch_partition(named.select("path", "snapshot_name", "modification_time"),

@@ -113,7 +113,7 @@ def test_extract_into_store_table(spark, sf_small, duck_small, scratch):
     assert_same_rows(docs, duck_small, load_sql.EXTRACT_AND_STORE)
     load_jobs.extract_and_store(spark, sf_small, root)
     store = read_store(spark, root)
-    assert store.count() == 2 * docs.count()
+    assert store.count() == docs.count()  # storing a name again replaces its row
     current = st.current_files(store).collect()
     by_name = {r.snapshot_name: r.payload for r in docs.collect()}
     assert sorted(r.snapshot_name for r in current) == sorted(by_name)
