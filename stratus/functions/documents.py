@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.schema import CORRUPT_COLUMN, RAW_DOCUMENT_SCHEMA
+from stratus.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, RAW_DOCUMENT_SCHEMA
 
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 
@@ -69,6 +71,46 @@ def types_ok(raw: Column | str) -> Column:
             & F.coalesce(F.forall(r.getField("list"), entry_ok), F.lit(True)))
 
 
+def completed(own: T.DataType | None, default: T.DataType = DOCUMENT_SCHEMA) -> T.DataType:
+    """``default`` with the number types of ``own``: whole numbers may become any
+    numbers. Fields that ``own`` lacks or gives another kind keep theirs."""
+    if isinstance(default, T.StructType) and isinstance(own, T.StructType):
+        kinds = {f.name: f.dataType for f in own}
+        return T.StructType([T.StructField(f.name, f.dataType if f.name == "dt" else completed(
+            kinds.get(f.name), f.dataType)) for f in default])
+    if isinstance(default, T.ArrayType) and isinstance(own, T.ArrayType):
+        return T.ArrayType(completed(own.elementType, default.elementType))
+    fraction = isinstance(own, (T.DecimalType, T.FloatType, T.DoubleType))
+    return T.DoubleType() if fraction and isinstance(default, T.LongType) else default
+
+
+def as_read(kind: T.DataType) -> T.DataType:
+    """``kind`` with texts and fractions as VARIANT, whose JSON type can be checked."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, as_read(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(as_read(kind.elementType))
+    return T.VariantType() if isinstance(kind, (T.StringType, T.DoubleType)) else kind
+
+
+def conforms(value: Column, kind: T.DataType) -> Column:
+    """Whether a value read ``as_read`` holds the JSON types that ``kind`` asks for."""
+    if isinstance(kind, T.StructType):
+        checks = [conforms(value.getField(f.name), f.dataType) for f in kind if not isinstance(f.dataType, T.LongType)]
+        return reduce(Column.__and__, checks, F.lit(True))
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.forall(value, lambda element: conforms(element, kind.elementType)), F.lit(True))
+    return _is_text(value) if isinstance(kind, T.StringType) else _is_number(value)
+
+
+def infer_document_schema(docs: DataFrame, text_col: str = "content") -> T.StructType:
+    """The schema that the documents themselves follow, found in one aggregation
+    over all of them; texts that aren't JSON count for nothing."""
+    found = docs.agg(F.schema_of_variant_agg(F.try_parse_json(text_col))).first()[0]
+    own = T.StructType.fromDDL("document " + found.replace("OBJECT<", "STRUCT<"))["document"].dataType
+    return completed(own)
+
+
 def text_value(v: Column) -> Column:
     """A VARIANT text leaf as a string."""
     return F.variant_get(v, "$", "string")
@@ -79,9 +121,9 @@ def number_value(v: Column) -> Column:
     return F.variant_get(v, "$", "double")
 
 
-def with_documents(df, text_col: str, out_col: str = "doc"):
-    """Add ``out_col`` (the text parsed once with ``RAW_DOCUMENT_SCHEMA``)
-    and ``is_corrupt``: the text is not one JSON object, or a read field has
+def with_documents(df, text_col: str, out_col: str = "doc", schema: T.StructType | None = None):
+    """Add ``out_col`` (the text parsed once with ``RAW_DOCUMENT_SCHEMA``, or the
+    fields of ``DOCUMENT_SCHEMA`` with the caller's number types) and ``is_corrupt``: the text is not one JSON object, or a read field has
     the wrong JSON type. Read text and number leaves with ``text_value`` /
     ``number_value``.
 
@@ -90,10 +132,12 @@ def with_documents(df, text_col: str, out_col: str = "doc"):
     nor inline a generator's output into each reference, so every text is
     parsed and checked exactly once however often the result is used.
     """
-    parsed = alone(text_col, RAW_DOCUMENT_SCHEMA,
+    own = None if schema is None else completed(schema)
+    parsed = alone(text_col, RAW_DOCUMENT_SCHEMA if own is None else as_read(own),
                    lambda value, bad: F.struct(value.alias(out_col), bad.alias("_not_one_object")))
     raw = df.select("*", F.inline(F.array(parsed)))
-    bad = F.col("_not_one_object") | ~F.coalesce(types_ok(F.col(out_col)), F.lit(True))
+    fits = types_ok(F.col(out_col)) if own is None else conforms(F.col(out_col), own)
+    bad = F.col("_not_one_object") | ~F.coalesce(fits, F.lit(True))
     return raw.select("*", F.inline(F.array(F.struct(bad.alias("is_corrupt"))))).drop("_not_one_object")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions.documents import (first_description, number_value, text_value,
                                          with_documents)
@@ -25,11 +26,11 @@ __all__ = ["parse_store", "count_corrupt", "good_documents", "explode_entries",
            "project_forecasts", "flatten_forecasts", "forecast_only"]
 
 
-def parse_store(docs: DataFrame, text_col: str = "content") -> DataFrame:
+def parse_store(docs: DataFrame, text_col: str = "content", schema: T.StructType | None = None) -> DataFrame:
     """Add ``doc`` (the parsed document) and ``is_corrupt`` (see
     ``with_documents``); the text column is dropped so later stages carry
     only parsed fields."""
-    return with_documents(docs, text_col).drop(text_col)
+    return with_documents(docs, text_col, schema=schema).drop(text_col)
 
 
 def count_corrupt(parsed: DataFrame, name: str = "corrupt_documents") -> tuple[DataFrame, Observation]:
@@ -85,14 +86,18 @@ def explode_first_entries(parsed: DataFrame, keep: list[str] | None = None) -> D
     return sorted_pairs.select(*keep, text_value(F.col("doc.city.name")).alias("city_name"), F.inline(entries))
 
 
-def forecast_fields(entry: Column) -> list[Column]:
+def forecast_fields(entry: Column, kind: T.StructType) -> list[Column]:
     """The five per-entry forecast columns (city comes from the document);
-    a missing or null parent gives a null leaf."""
+    a missing or null parent gives a null leaf. Pressures are whole numbers
+    unless the documents were read with another schema."""
+    pressure = entry.getField("main").getField("pressure")
+    if isinstance(kind["main"].dataType["pressure"].dataType, T.VariantType):
+        pressure = number_value(pressure)
     return [
         epoch_to_text(entry.getField("dt")).alias("forecast_time"),
         kelvin_to_celsius(number_value(entry.getField("main").getField("temp")))
         .alias("temperature_celsius"),
-        entry.getField("main").getField("pressure").alias("pressure"),
+        pressure.alias("pressure"),
         number_value(entry.getField("wind").getField("speed")).alias("wind_speed"),
         first_description(entry.getField("weather")).alias("description"),
     ]
@@ -101,7 +106,7 @@ def forecast_fields(entry: Column) -> list[Column]:
 def project_forecasts(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Exploded entries -> the six forecast columns (plus ``keep``)."""
     keep = keep or []
-    return entries.select("city_name", *forecast_fields(F.col("entry")), *keep)
+    return entries.select("city_name", *forecast_fields(F.col("entry"), entries.schema["entry"].dataType), *keep)
 
 
 def flatten_forecasts(docs: DataFrame, first_per_time: bool = False,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.documents import is_object
 from stratus.functions.naming import name_city, name_fetch_date, name_fetched_at
-from stratus.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from stratus.operators.membership import rows_without
 
 
 def list_snapshots(store: DataFrame) -> DataFrame:
@@ -64,21 +64,17 @@ def superseded_paths(store: DataFrame) -> DataFrame:
     return named.join(repeated, "snapshot_name").where("path != newest").select("path")
 
 
-def current_files(store: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  rows: DataFrame | None = None) -> DataFrame:
+def current_files(store: DataFrame) -> DataFrame:
     """The store's current documents: named files that no later copy of the
     same name replaces, all columns kept.
 
-    Deciding which copy is current needs only metadata. The replaced paths
-    are found from the narrow columns (``superseded_paths``), and the store
-    is then anti-joined with them: broadcast when their count is small (the usual
-    case, as re-stored names are rare), a shuffle join otherwise. Pass
-    already parsed documents as ``rows`` to filter those instead, so that no
-    join ever moves their text.
+    Which copy is current follows from the narrow metadata columns alone
+    (``superseded_paths``). A bitmap of the replaced paths then settles nearly
+    all files where they are read; only those that hit it, about as many as
+    were replaced, are joined with the paths.
     """
-    replaced = broadcast_if_small(superseded_paths(store), max_broadcast_rows)
-    return ((store if rows is None else rows).where(F.col("snapshot_name").isNotNull())
-            .join(replaced, "path", "left_anti"))
+    named = store.where(F.col("snapshot_name").isNotNull())
+    return rows_without(named, superseded_paths(store), "path")
 
 
 def with_name_parts(store: DataFrame) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratus.functions.documents import number_value, text_value
+from stratus.functions.documents import infer_document_schema, number_value, text_value
 from stratus.operators import audit, dedupe, flatten, store as st
 from stratus.sources.tables import read_store
 
 
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current files of the store, parsed once with the declared schema."""
-    store = read_store(spark, data_dir)
-    return st.current_files(store, rows=flatten.parse_store(store.where("snapshot_name is not null")))
+    return flatten.parse_store(st.current_files(read_store(spark, data_dir)))
 
 
 def flattened_rows(spark: SparkSession, data_dir: str, first_per_time: bool = False):
@@ -28,6 +28,23 @@ def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattened_rows(spark, data_dir)[0]
 
 
+#: Documents whose pressures may have decimals.
+ANY_PRESSURE = T.StructType([T.StructField("list", T.ArrayType(T.StructType([
+    T.StructField("main", T.StructType([T.StructField("pressure", T.DoubleType())]))])))])
+
+
+def flatten_with_schema(spark: SparkSession, data_dir: str, schema: T.StructType | None = None) -> DataFrame:
+    """``flatten_forecasts`` with number types of the caller's choice, or those
+    that the current documents follow if ``schema`` is None."""
+    current = st.current_files(read_store(spark, data_dir))
+    return flatten.flatten_forecasts(flatten.parse_store(current, schema=schema or infer_document_schema(current)))
+
+
+def flatten_with_any_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``flatten_forecasts`` without losing documents over pressures like 1013.0."""
+    return flatten_with_schema(spark, data_dir, ANY_PRESSURE)
+
+
 def explode_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every good current document, null entries kept."""
     good = flatten.good_documents(current_documents(spark, data_dir))

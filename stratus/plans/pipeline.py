@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.plans.load_jobs import DailyLoadReport, daily_forecast_load
-from stratus.sources.fetch import Transport, fetch_forecasts, url_transport
+from stratus.sources.fetch import Transport, fetch_forecasts
 from stratus.sources.sinks import append_table, read_target
 
 
 def run_pipeline(spark: SparkSession, cities: DataFrame, api_key: str, responses_target: str,
                  store_root: str, forecast_target: str, partitions: int | None = None,
-                 transport: Transport = url_transport, **fetch_options) -> DailyLoadReport:
+                 transport: Transport | None = None, **fetch_options) -> DailyLoadReport:
     """Fetch every active city once, append the responses to the fetch log
     (so they are fetched only once), then run ``daily_forecast_load`` on
     exactly this run's responses."""

@@ -95,4 +95,4 @@ def missing_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field paths and JSON types of all current documents."""
     store = read_store(spark, data_dir)
-    return fields.schema_inventory(st.current_files(store, rows=fields.with_fields(store.where("snapshot_name is not null"))))
+    return fields.schema_inventory(fields.with_fields(st.current_files(store)))

@@ -48,6 +48,21 @@ RAW_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("list", T.ArrayType(RAW_ENTRY)),
 ])
 
+#: What flattening reads of a document, in plain types. Callers can read it with
+#: others, for instance pressures with decimals.
+DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("city", T.StructType([T.StructField("name", T.StringType())])),
+    T.StructField("list", T.ArrayType(T.StructType([
+        T.StructField("dt", T.LongType()),
+        T.StructField("main", T.StructType([
+            T.StructField("temp", T.DoubleType()),
+            T.StructField("pressure", T.LongType()),
+        ])),
+        T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
+        T.StructField("weather", T.ArrayType(T.StructType([T.StructField("description", T.StringType())]))),
+    ]))),
+])
+
 FORECAST_COLUMNS = [
     "city_name", "forecast_time", "temperature_celsius", "pressure",
     "wind_speed", "description",

@@ -81,6 +81,8 @@ def decoded(rows: DataFrame, schema: T.StructType, options: Options) -> DataFram
 def read_target(spark: SparkSession, target: str, fmt: str = "parquet", options: Options = None,
                 schema: T.StructType = FORECAST_ROW_SCHEMA) -> DataFrame:
     """The target's rows. ``schema`` tells the types of formats that keep text."""
+    if not is_path(target):
+        spark.catalog.refreshTable(target)  # other sessions, as those of streams, may have written
     if not is_path(target) and fmt not in TEXT_FORMATS:
         return spark.table(target)
     if fmt not in TEXT_FORMATS:

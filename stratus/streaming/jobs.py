@@ -102,7 +102,7 @@ def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    table = _read(spark, target, INGESTED_SCHEMA) if sinks.is_path(target) else spark.table(target)
+    table = _read(spark, target, INGESTED_SCHEMA) if sinks.is_path(target) else sinks.read_target(spark, target)
     return table.select(*FORECAST_ROW_COLUMNS, "path")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.operators import flatten
 from stratus.plans import load_jobs, load_sql, store_sql
 from stratus.plans.forecast_sql import DEDUPED_ROWS
+from stratus.schema import FORECAST_ROW_SCHEMA
 from stratus.sources import sinks
 from stratus.sources.tables import read_history, read_responses, read_store, read_store_files
 from stratus.streaming import jobs as streaming
@@ -239,3 +242,82 @@ def test_loads_share_one_table_without_losing_rows(spark, sf_small, duck_small,
         load_jobs.compact_history(spark, target)
         assert rows().count() == distinct
         assert load_jobs.merge_newest_forecasts(spark, sf_small, target).count() == merged
+
+
+def _stream(spark, store, folder):
+    store.coalesce(1).write.parquet(f"{folder}/forecast_snapshots")
+    return lambda: streaming.stream_table(spark, folder, streaming.STORE, streaming.STORE_SCHEMA, None)
+
+
+def _unfinished(progress):
+    """As if a stop had come right after the first batch's write."""
+    for name in ("0", ".0.crc"):
+        os.remove(f"{progress}/commits/{name}")
+
+
+def _ingested(store):
+    docs = flatten.parse_store(store.where(F.col("snapshot_name").isNotNull()))
+    return flatten.flatten_forecasts(docs, first_per_time=True).select(*ROWS.split(", "))
+
+
+def test_streams_share_a_table_and_replays_add_nothing(spark, sf_tiny, scratch):
+    """Two streams, one of them with fresh progress later on, in a path and in
+    the catalog."""
+    store = read_store(spark, sf_tiny)
+    spark.sql("CREATE DATABASE IF NOT EXISTS forecasts_test")
+    halves = store.where("hash(path) % 2 = 0"), store.where("hash(path) % 2 <> 0")
+    one, two = (_stream(spark, half, f"{scratch}/{i}") for i, half in enumerate(halves))
+    for number, target in enumerate((f"{scratch}/streamed", "forecasts_test.streamed")):
+        rows = lambda: normalise(sinks.read_target(spark, target).select(*ROWS.split(", ")).collect())
+        streaming.ingest_incremental(one(), target, f"{scratch}/one-{number}")
+        streaming.ingest_incremental(two(), target, f"{scratch}/two-{number}")
+        both = normalise(_ingested(store).collect())
+        assert rows() == both
+        # a batch that was written but not marked as done runs again, before and after a merge
+        _unfinished(f"{scratch}/one-{number}")
+        streaming.ingest_incremental(one(), target, f"{scratch}/one-{number}")
+        assert rows() == both
+        load_jobs.merge_newest_forecasts(spark, sf_tiny, target)
+        merged = rows()
+        _unfinished(f"{scratch}/one-{number}")
+        streaming.ingest_incremental(one(), target, f"{scratch}/one-{number}")
+        assert rows() == merged
+        streaming.ingest_incremental(two(), target, f"{scratch}/fresh-{number}")
+        assert rows() == merged + normalise(_ingested(halves[1]).collect())
+
+
+def test_failed_replacement_keeps_the_old_table(spark, sf_tiny, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS forecasts_test")
+    for target in (f"{scratch}/kept", "forecasts_test.kept"):
+        sinks.append_table(read_history(spark, sf_tiny), target)
+        before = normalise(sinks.read_target(spark, target).collect())
+        broken = read_history(spark, sf_tiny).withColumn("pos", F.raise_error("broken row").cast("int"))
+        with pytest.raises(Exception, match="broken row"):
+            sinks.replace_table(broken, target)
+        with pytest.raises(Exception, match="broken row"):
+            load_jobs.append_with_audit(spark, broken, target)
+        assert normalise(sinks.read_target(spark, target).collect()) == before
+
+
+def test_loads_add_few_files(spark, sf_small, scratch):
+    import glob
+    target = f"{scratch}/dated"
+    history = read_history(spark, sf_small).repartition(16)
+    sinks.append_table(sinks.laid_out(history, ["forecast_date"]), target, partition_by=["forecast_date"])
+    days = len(os.listdir(target)) - len(glob.glob(f"{target}/_*"))
+    assert len(glob.glob(f"{target}/*/*.parquet")) <= days + 4
+
+
+@pytest.mark.parametrize("options", [
+    {"sep": "|", "header": "true", "nullValue": "NULL"}, {"sep": "\t", "nullValue": "="}, {"sep": ";", "quote": "'", "header": "true"}])
+def test_text_targets_keep_every_value(spark, scratch, options):
+    """Made-up rows whose texts mean something to delimited files."""
+    texts = [None, "", " ", "NULL", "=", "~", "a|b;c\td", 'say "hi"', "it's", "line\r\nbreak\n", "\\", "#x", "São 東京 😀", "%41+"]
+    at = dt.datetime(2026, 3, 1, 12, 30, 15, 123456, tzinfo=dt.timezone.utc)
+    rows = [(t, t, x, n, None, t, t, at if n else None, n) for t in texts for x, n in ((0.1, 1), (None, None), (1e300, 0))]
+    batch = spark.createDataFrame(rows, FORECAST_ROW_SCHEMA)
+    target = f"{scratch}/texts"
+    first = load_jobs.append_with_audit(spark, batch, target, fmt="csv", options=options)
+    again = load_jobs.append_with_audit(spark, batch, target, fmt="csv", options=options)
+    assert (first.table_existed, first.rows_after, again.rows_before, again.rows_after) == (False, len(rows), len(rows), 2 * len(rows))
+    assert normalise(sinks.read_target(spark, target, "csv", options).collect()) == normalise(batch.collect() * 2)

@@ -30,20 +30,28 @@ def test_chosen_file_filter_reaches_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(path), EqualTo(path,x)]" in plan
 
 
-def test_current_files_broadcasts_replaced_paths(spark, sf_small):
-    plan = _plan(forecast_jobs.flatten_forecasts(spark, sf_small))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-
-
-def test_current_files_same_on_shuffle_path(spark, data_root):
-    from stratus.operators import store as st
+def test_only_doubtful_documents_are_shuffled(spark, data_root):
+    """With broadcast joins off, the join with replaced paths moves as many
+    documents as were replaced."""
+    from stratus.operators import membership, store as st
     store = read_store(spark, f"{data_root}/odd")
-    small = sorted(r.path for r in st.current_files(store).select("path").collect())
+    usual = sorted(r.path for r in st.current_files(store).select("path").collect())
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = st.current_files(store, max_broadcast_rows=0)
-        assert "Broadcast" not in _plan(big)
-        assert sorted(r.path for r in big.select("path").collect()) == small
+        assert sorted(r.path for r in st.current_files(store).select("path").collect()) == usual
+        replaced = st.superseded_paths(store)
+        hits = membership._with_hits(store, replaced, "path").where("__hit")
+        assert replaced.count() <= hits.count() <= replaced.count() + 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_membership_equals_plain_joins(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) as key", "id")
+    keys = spark.range(0, 2000, 3).selectExpr("id as key")
+    from stratus.operators import membership
+    ids = lambda df: sorted(r.id for r in df.collect())
+    assert ids(membership.rows_within(rows, keys, "key")) == ids(rows.join(keys, "key", "left_semi"))
+    assert ids(membership.rows_without(rows, keys, "key")) == ids(rows.join(keys, "key", "left_anti"))
+    assert membership.rows_without(rows, keys.limit(0), "key").count() == 3000
