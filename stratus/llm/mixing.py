@@ -85,16 +85,17 @@ def mix_sources(docs: DataFrame, max_repeats: float = 3.0, seeds: int = 32) -> D
         F.struct(F.abs(F.col(f"by_{seed}") - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
         for seed in range(seeds)]))["seed"]
     plan = written(taken.select("of_source", "source_size", "target", "rate", nearest.alias("seed")), "source-rates")
-    return (docs.drop(*new).withColumns({"size": size, "key_of_coin": key})
-            .join(plan, same)
-            .withColumn("copies", copies_taken(F.col("key_of_coin"), F.col("seed"), F.col("rate")))
-            .drop("of_source", "key_of_coin", "rate", "seed"))
+    plan = plan.withColumnsRenamed({"of_source": "__source", "rate": "__rate", "seed": "__seed"})
+    return (docs.drop(*new).withColumns({"size": size, "__key": key})
+            .join(plan, F.col("source").eqNullSafe(F.col("__source")))
+            .withColumn("copies", copies_taken(F.col("__key"), F.col("__seed"), F.col("__rate")))
+            .drop("__source", "__key", "__rate", "__seed"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """One row per copy that the mix takes."""
     return mixed.withColumn(
-        "copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop("copy")
+        "__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop("__copy")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

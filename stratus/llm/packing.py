@@ -157,15 +157,19 @@ class OpenSequences:
 
 
 def pack(pieces: DataFrame, length: int = 1024, open_sequences: int = 8192,
-         pieces_per_task: int = 500_000) -> DataFrame:
+         pieces_per_task: int | None = 500_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies.
 
     ``pieces`` needs a column ``length`` of 1 to ``length``. Sequences have no
     gaps. Few large tasks pack, because each task leaves its last sequences
-    open; their number follows the number of pieces.
+    open; their number follows the number of pieces. With ``pieces_per_task``
+    None, pieces are packed by the tasks that make them: a few more sequences
+    stay open, but nothing is stored or moved, which suits pieces with their ids.
     """
-    pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
+    pieces = pieces.drop("sequence_id", "offset")
+    if pieces_per_task:
+        pieces = written(pieces, "pieces")
+        pieces = pieces.repartition(max(1, -(-pieces.count() // pieces_per_task)))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
@@ -177,7 +181,7 @@ def pack(pieces: DataFrame, length: int = 1024, open_sequences: int = 8192,
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found[:, 0]), pa.array(found[:, 1])],
                                              names=schema.fieldNames())
 
-    return pieces.repartition(tasks).mapInArrow(place, schema)
+    return pieces.mapInArrow(place, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

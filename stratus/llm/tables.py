@@ -3,14 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stratus.session import fresh_folder
 
 
+_lists: list[list[str]] = []
+
+
+@contextmanager
+def noted_tables(paths: list[str]) -> Iterator[None]:
+    """Add to ``paths`` the folders that ``written`` makes meanwhile."""
+    _lists.append(paths)
+    try:
+        yield
+    finally:
+        _lists.pop()
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete noted tables, once no result that reads them is still to be computed."""
+    while paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
@@ -19,6 +40,8 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = fresh_folder(spark, name)
+    for paths in _lists:
+        paths.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

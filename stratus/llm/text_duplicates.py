@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from stratus.llm.components import connected
 from stratus.llm.tables import slices, written
 from stratus.llm.words import BASE, mixed, shingle_hashes, split_words
+from stratus.operators.membership import rows_within
 
 SHINGLE = 5       # words
 SIGNATURES = 32   # parts of the domain that a set signs for
@@ -242,7 +243,7 @@ def link_texts(docs: DataFrame, percent: int = 75, bucket_rows: int = 20_000, bl
     def links(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "candidate-pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = written(docs.join(written(ends, "candidates"), "doc_id", "left_semi"), "candidate-texts")
+        texts = written(rows_within(docs, written(ends, "candidates"), "doc_id"), "candidate-texts")
 
         def side(end: str) -> DataFrame:
             return texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
