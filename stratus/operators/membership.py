@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 15   # bits, as many as one bitmap aggregate holds
-BLOCKS = 1 << 13  # so that all bitmaps take 32 MB at most
+BLOCKS = 1 << 11  # so that all bitmaps take 8 MB at most
 
 
 def _place(key: str) -> Column:
