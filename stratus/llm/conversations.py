@@ -164,7 +164,8 @@ def repair_plans(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
     # a role without initial can't stay; a space stands for it
     code = F.concat(F.rpad(F.substring("role", 1, 1), 1, " "), "fault")
-    return (with_faults(marked(turns)).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest")
+    repeated = F.col("fault") == DUPLICATE  # after the turn that it repeats
+    return (with_faults(marked(turns)).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest", repeated)
             .select("conv_id", "turn", code).mapInArrow(plan_all, schema))
 
 
@@ -259,5 +260,5 @@ def repair_report(turns: DataFrame, conversations: DataFrame | None = None, cost
         ids = conversations.select(F.col("conv_id").alias("known_id")).distinct()
         report = ids.join(report, F.col("conv_id").eqNullSafe(F.col("known_id")), "left").drop(
             "conv_id").withColumnRenamed("known_id", "conv_id")
-    return report.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}).select(
+    return report.fillna(0, plans.columns[1:-1]).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}).select(
         *plans.columns, "repaired_sha256")

@@ -12,7 +12,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -81,14 +81,19 @@ def tokenizer(path: str) -> TextTokenizer:
     return TextTokenizer(path)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2,
-                 with_ids: bool = True) -> DataFrame:
+                 with_ids: bool = True, then: Callable[[Batches], Batches] | None = None,
+                 more: tuple[T.StructField, ...] = ()) -> DataFrame:
     """Token sequences of ``docs`` (``doc_id, text``), cut to ``length``.
 
     One row per piece: ``doc_id, piece, start, length, ids_crc32`` and, if
     asked for, ``ids``. Every document ends with ``end_id``; a null text is an
     empty one. Only documents longer than ``length`` are cut; all their pieces
-    but the first are full.
+    but the first are full. ``then`` works on the pieces in the process that made
+    them and adds the columns ``more``.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("piece", T.IntegerType()),
                            T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -117,7 +122,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_i
                 columns.append(pa.ListArray.from_arrays(limits, np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    work = cut if then is None else lambda batches: then(cut(batches))
+    return docs.select("doc_id", "text").mapInArrow(work, T.StructType([*schema.fields, *more]))
 
 
 class OpenSequences:
@@ -156,32 +162,39 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-def pack(pieces: DataFrame, length: int = 1024, open_sequences: int = 8192,
-         pieces_per_task: int | None = 500_000) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies.
+PLACE = (T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()))
 
-    ``pieces`` needs a column ``length`` of 1 to ``length``. Sequences have no
-    gaps. Few large tasks pack, because each task leaves its last sequences
-    open; their number follows the number of pieces. With ``pieces_per_task``
-    None, pieces are packed by the tasks that make them: a few more sequences
-    stay open, but nothing is stored or moved, which suits pieces with their ids.
-    """
-    pieces = pieces.drop("sequence_id", "offset")
-    if pieces_per_task:
-        pieces = written(pieces, "pieces")
-        pieces = pieces.repartition(max(1, -(-pieces.count() // pieces_per_task)))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def placer(length: int, open_sequences: int) -> Callable[[Batches], Batches]:
+    """Adds to each piece of a task where it lies."""
+    def place(batches: Batches) -> Batches:
         from pyspark import TaskContext
         places = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             found = np.array([places.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found[:, 0]), pa.array(found[:, 1])],
-                                             names=schema.fieldNames())
+                                             names=[*batch.schema.names, "sequence_id", "offset"])
+    return place
+
+
+def pack(pieces: DataFrame, length: int = 1024, open_sequences: int = 8192,
+         pieces_per_task: int = 500_000) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies.
+
+    ``pieces`` needs a column ``length`` of 1 to ``length``. Sequences have no
+    gaps. Few large tasks pack, because each task leaves its last sequences
+    open; their number follows the number of pieces.
+    """
+    pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
+    tasks = max(1, -(-pieces.count() // pieces_per_task))
+    return pieces.repartition(tasks).mapInArrow(placer(length, open_sequences), T.StructType([*pieces.schema.fields, *PLACE]))
+
 
-    return pieces.mapInArrow(place, schema)
+def packed_ids(docs: DataFrame, tokenizer_path: str, length: int = 1024, open_sequences: int = 8192) -> DataFrame:
+    """Packed ``token_pieces`` with their ids. The tasks that tokenise also pack,
+    so ids are neither stored in between nor moved; each task leaves a few
+    sequences open."""
+    return token_pieces(docs, tokenizer_path, length, then=placer(length, open_sequences), more=PLACE)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
