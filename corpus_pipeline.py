@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.mixing import mix_sources, repeated
-from stratus.llm.packing import pack, token_pieces
+from stratus.llm.packing import packed_ids
 from stratus.llm.personal_data import mask_personal_data
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.tables import delete_tables, noted_tables, written
@@ -91,8 +91,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 @stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 1024."""
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack(pieces, pieces_per_task=None)
+    return packed_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
