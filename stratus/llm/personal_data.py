@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.tables import written
+
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret", "account")
 
@@ -46,6 +48,7 @@ CUES = {
     "account": r"(?i)account|iban|konto|compte|cuenta|card|customer",
 }
 CONTEXT = 24  # characters before a span in which a cue counts
+BLOCK = 128  # long texts and lists are handled in pieces of this size
 LABELERS = ("pattern", "gazetteer", "context", "surroundings")
 FEATURES = ("kind", *LABELERS, "size")
 
@@ -55,32 +58,49 @@ def let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right: array of ``(start, end, value)``, in
-    code points, the end exclusive. The gaps between matches give their places."""
-    def places(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
-        state = F.struct(F.lit(0).alias("at"), F.array().cast(
-            "array<struct<start:int,end:int,value:string>>").alias("spans"))
+def before_each(numbers: Column, join) -> Column:
+    """For each of ``numbers``, all before it joined by ``join`` (a sum or the
+    greatest), 0 for the first. Whole blocks are joined once, so the time follows
+    the length of the array."""
+    def all_of(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), join)
+
+    def walk(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")),
+                             lambda b: all_of(F.slice(values, b * BLOCK + 1, F.lit(BLOCK))))
+        starts = let(blocks, lambda done: F.transform(done, lambda _, b: all_of(F.slice(done, F.lit(1), b))))
+        return let(starts, lambda first: F.transform(values, lambda _, i: join(
+            F.get(first, F.floor(i / BLOCK).cast("int")), all_of(F.slice(values, i - i % BLOCK + 1, i % BLOCK)))))
 
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.get(gaps_col, i)
-            value = F.get(found, i)
-            end = start + F.length(value)
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(
-                F.struct(start.alias("start"), end.alias("end"), value.alias("value")))).alias("spans"))
+    return let(numbers, walk)
 
-        # the gaps are bound once, not once a match
-        def walk(bound: Column) -> Column:
-            nonlocal gaps_col
-            gaps_col = bound
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), state, step, lambda s: s["spans"])
 
-        gaps_col = gaps
-        return let(gaps, walk)
+def blocks_of(text: Column) -> Column:
+    """The text in pieces of ``BLOCK`` code points, for ``cut``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), 0), places)).otherwise(none)
+
+def cut(blocks: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text in blocks. Only the blocks that
+    hold them are read, where ``substring`` counts from the start of the text."""
+    first = F.floor(start / BLOCK).cast("int")
+    held = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), start - first * BLOCK + 1, end - start)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """All matches from left to right: array of ``(start, end, value)``, in
+    code points, the end exclusive. The gaps between matches give their places."""
+    def places(found: Column, gaps: Column) -> Column:
+        steps = F.transform(found, lambda value, i: F.get(gaps, i) + F.length(value))
+        return let(before_each(steps, lambda a, b: a + b), lambda before: F.transform(found, lambda value, i: F.struct(
+            (F.get(before, i) + F.get(gaps, i)).alias("start"),
+            (F.get(before, i) + F.get(gaps, i) + F.length(value)).alias("end"), value.alias("value"))))
+
+    # found and gaps are bound once, not once a match
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.transform(F.split(text, pattern, -1), F.length)
+    return F.when(text.rlike(pattern), let(found, lambda f: let(gaps, lambda g: places(f, g)))).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -101,13 +121,16 @@ def vote(yes: Column, no: Column | None = None) -> Column:
 
 def candidates(text: Column) -> Column:
     """Candidate spans of one text with the labelers' votes."""
+    return let(blocks_of(text), lambda blocks: judged_spans(text, blocks))
+
+
+def judged_spans(text: Column, blocks: Column) -> Column:
     def spans(pattern: str, describe) -> Column:
         return F.transform(matches(text, pattern), describe)
 
     def span(m: Column, kind: str | Column, base: Column, strict: Column, known: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT + 1, F.lit(1)), F.least(m["start"], F.lit(CONTEXT)))
-        around = F.concat(F.substring(text, m["start"], F.when(m["start"] > 0, 1).otherwise(0)),
-                          F.substring(text, m["end"] + 1, F.lit(1)))
+        before = cut(blocks, F.greatest(m["start"] - CONTEXT, F.lit(0)), m["start"])
+        around = F.concat(cut(blocks, F.greatest(m["start"] - 1, F.lit(0)), m["start"]), cut(blocks, m["end"], m["end"] + 1))
         cue = F.lit(False)
         for name, words in CUES.items():
             cue = cue | ((F.lit(kind) if isinstance(kind, str) else kind) == name) & before.rlike(words)
@@ -195,15 +218,21 @@ def span_classifier(patterns: list[tuple[tuple, int]], steps: int = 300) -> dict
     return weights
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with ``spans``: array of ``(kind, start, end, base, score)``.
+def find_personal_data(docs: DataFrame, threshold: float = 0.5, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (only its columns ``keep``, if given) with ``spans``: array of
+    ``(kind, start, end, base, score)``.
 
     Spans are sorted by start, then by KINDS; start and end count code points.
     ``base`` marks the strict kinds, which stay whatever their score. A null
     or empty text has no spans. An existing column ``spans`` is replaced.
+
+    Texts are searched once: their candidates are stored, then counted to train
+    the classifier and read again to be scored.
     """
-    text = F.coalesce("text", F.lit(""))
-    votes = (docs.select(F.explode(candidates(text)).alias("c"))
+    found = candidates(F.coalesce("text", F.lit(""))).alias("spans")
+    kept_columns = [F.col(f"`{name}`") for name in keep or docs.columns if name != "spans"]
+    stored = written(docs.select(*kept_columns, found), "personal-data-candidates")
+    votes = (stored.select(F.explode("spans").alias("c"))
              .groupBy(*[F.col("c")[f].alias(f) for f in FEATURES]).count().collect())
     weights = span_classifier(sorted((tuple(row[f] for f in FEATURES), row["count"]) for row in votes))
 
@@ -217,9 +246,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
             c["end"].alias("end"), c["kind"].alias("kind"), c["base"].alias("base"),
             (1 / (1 + F.exp(-total))).alias("score"))
 
-    scored = F.transform(candidates(text), score)
+    scored = F.transform("spans", score)
     kept = F.array_sort(F.filter(scored, lambda s: s["base"] | (s["score"] >= threshold)))
-    return docs.withColumn("spans", F.transform(kept, lambda s: F.struct(
+    return stored.withColumn("spans", F.transform(kept, lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         s["base"].alias("base"), s["score"].alias("score"))))
 
@@ -227,17 +256,14 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; of
     overlapping spans the first names the kind."""
-    empty = F.array().cast("array<string>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        label = F.when(s["start"] >= done["at"], F.concat(gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(label)).alias("parts"))
-
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    def replaced(blocks: Column, ends: Column, done: Column) -> Column:
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(done, i), F.concat(
+            cut(blocks, F.get(done, i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), cut(blocks, F.array_max(ends), F.length(text)))
+
+    ends = F.transform(spans, lambda s: s["end"])
+    before = before_each(ends, lambda a, b: F.greatest(a, b))
+    whole = let(blocks_of(text), lambda blocks: let(before, lambda done: replaced(blocks, ends, done)))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
@@ -254,7 +280,7 @@ def listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by strict kind, the places, and
     a digest of the strict spans to compare runs."""
-    found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), keep=["doc_id"])
     # exploding a one-element array keeps the optimiser from repeating the search per column
     once = found.select("doc_id", F.explode(F.array("spans")).alias("spans"))
     base = F.filter("spans", lambda s: s["base"])

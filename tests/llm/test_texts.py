@@ -153,6 +153,17 @@ def test_personal_data_spans_and_masks(spark, empty):
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def test_long_text_full_of_addresses(spark):
+    # Made up for the test: none of these belongs to anybody.
+    words = [f"é{i % 7} u{i}@host{i}.example.org" for i in range(3000)]
+    text, places = " ".join(words), []
+    for found in re.finditer(r"u[0-9]+@[a-z0-9.]+", text):
+        places.append(f"email:{found.start()}:{found.end()}")
+    rows = spark.createDataFrame([(text,)], "text string")
+    assert personal_data.find_personal_data(rows).select(personal_data.listed(F.col("spans"))).first()[0] == ",".join(places)
+    assert personal_data.mask_personal_data(rows).first().text == re.sub(r"u[0-9]+@[a-z0-9.]+", "[EMAIL]", text)
+
+
 def test_long_keys_are_secrets(spark):
     # Made up for the test: digests of numbers, not anybody's key.
     key = "".join(hashlib.sha256(bytes([i])).hexdigest() for i in range(16))
