@@ -147,3 +147,25 @@ def hourly_forecasts(newest: DataFrame, longest_gap_hours: int = 3) -> DataFrame
     return hours.select("city_name", F.timestamp_seconds("hour").alias("forecast_hour"),
                         F.when(own, F.col("temperature_celsius")).otherwise(between).alias("temperature_celsius"),
                         (~own).alias("interpolated"))
+
+
+def weather_warnings(newest: DataFrame, frost_below: float = 0.0, wind_from: float = 10.8) -> DataFrame:
+    """Periods of frost and of strong wind per city: forecasts beyond the
+    threshold that follow each other at most 3 hours apart.
+
+    One shuffle, on (city, kind). Only warning rows reach it, one per city,
+    kind and forecast time at most.
+    """
+    wind, temperature = F.col("wind_speed"), F.col("temperature_celsius")
+    signs = F.array(
+        F.when(temperature < frost_below, F.struct(F.lit("frost").alias("kind"), temperature.alias("value"))),
+        F.when(wind >= wind_from, F.struct(F.lit("strong_wind").alias("kind"), wind.alias("value"))))
+    warned = (newest.select("city_name", text_to_timestamp("forecast_time").alias("slot"), F.explode(signs).alias("sign"))
+              .where("sign is not null and slot is not null").select("city_name", "slot", "sign.*"))
+    timeline = Window.partitionBy("city_name", "kind").orderBy("slot")
+    gap = F.unix_seconds("slot") - F.unix_seconds(F.lag("slot").over(timeline))
+    periods = warned.withColumn("starts", F.when(gap <= 3 * 3600, 0).otherwise(1)).withColumn(
+        "period", F.sum("starts").over(timeline))
+    return periods.groupBy("city_name", "kind", "period").agg(
+        F.min("slot").alias("period_start"), F.max("slot").alias("period_end"), F.count("*").alias("slots"),
+        F.when(F.col("kind") == "frost", F.min("value")).otherwise(F.max("value")).alias("peak")).drop("period")

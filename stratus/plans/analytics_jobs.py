@@ -46,6 +46,10 @@ def hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.hourly_forecasts(forecast_jobs.newest_forecasts(spark, data_dir))
 
 
+def weather_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weather_warnings(forecast_jobs.newest_forecasts(spark, data_dir))
+
+
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.matched_forecasts(forecast_jobs.dedupe_forecasts(spark, data_dir),
                                           read_observed(spark, data_dir))

@@ -123,3 +123,18 @@ SELECT city_name, forecast_time,
        ELSE 'differs' END AS status,
   table_temperature_celsius, stored_temperature_celsius, table_fetched_at, stored_fetched_at
 FROM j WHERE NOT in_table OR NOT in_store OR NOT same"""
+
+WEATHER_WARNINGS = f"""WITH {NEWEST_ROWS},
+signs AS (
+  SELECT city_name, CAST(forecast_time AS TIMESTAMP) AS slot, 'frost' AS kind, temperature_celsius AS value
+  FROM newest WHERE temperature_celsius < 0
+  UNION ALL
+  SELECT city_name, CAST(forecast_time AS TIMESTAMP), 'strong_wind', wind_speed FROM newest WHERE wind_speed >= 10.8),
+marked AS (
+  SELECT *, coalesce(slot - lag(slot) OVER timeline > INTERVAL 3 HOUR, true) AS starts
+  FROM signs WINDOW timeline AS (PARTITION BY city_name, kind ORDER BY slot)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY city_name, kind ORDER BY slot) AS period FROM marked)
+SELECT city_name, kind, timezone('UTC', min(slot)) AS period_start, timezone('UTC', max(slot)) AS period_end,
+  count(*) AS slots, CASE kind WHEN 'frost' THEN min(value) ELSE max(value) END AS peak
+FROM numbered GROUP BY city_name, kind, period"""

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.documents import with_documents
-from stratus.functions.naming import name_city, snapshot_name
+from stratus.functions.naming import name_city, name_fetch_date, snapshot_name
 from stratus.functions.time import utc_date
 from stratus.operators import audit, dedupe, fetch, flatten, store as st
+from stratus.operators.membership import rows_within, rows_without
 from stratus.plans import forecast_jobs
-from stratus.schema import FORECAST_ROW_COLUMNS, FORECAST_ROW_SCHEMA
+from stratus.schema import FORECAST_ROW_COLUMNS, FORECAST_ROW_SCHEMA, STORE_SCHEMA
 from stratus.session import fresh_folder
 from stratus.sources import sinks
-from stratus.sources.tables import read_responses, read_store
+from stratus.sources.tables import STORE, read_responses, read_store
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_existed", T.BooleanType()),
@@ -148,6 +149,73 @@ def merge_newest_forecasts(spark: SparkSession, data_dir: str, target: str,
             .select(*FORECAST_ROW_COLUMNS))
 
 
+def snapshot_digests(rows: DataFrame) -> DataFrame:
+    """``snapshot_name`` and a digest of its forecast rows in any order."""
+    columns = [F.col(name) for name in FORECAST_ROW_COLUMNS]
+    # hashes skip nulls, so their places are hashed too
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")
+    return (rows.where(F.col("snapshot_name").isNotNull()).groupBy("snapshot_name")
+            .agg(F.struct(F.count("*").alias("rows"), F.sum(row).alias("hashes")).alias("digest")))
+
+
+def reload_restored_snapshots(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Bring the table in line with the store's current documents, and return it.
+
+    A snapshot of the store whose rows differ from those of its current document
+    gets these instead, or none if that is corrupt; its exact repeats go too. All
+    other rows stay as they are: those of snapshots that the store lacks, and
+    those without a snapshot name. Only digests are compared, one per snapshot.
+    The table is replaced in one commit, or not at all if nothing differs.
+    """
+    working = fresh_folder(spark, "reload")
+    forecast_jobs.dedupe_forecasts(spark, data_dir).write.parquet(f"{working}/current")
+    current = spark.read.schema(FORECAST_ROW_SCHEMA).parquet(f"{working}/current")
+    table = sinks.read_target(spark, target, fmt)
+    names = read_store(spark, data_dir).where(F.col("snapshot_name").isNotNull()).select("snapshot_name").distinct()
+    loaded = snapshot_digests(table).withColumnRenamed("digest", "loaded")
+    (names.join(snapshot_digests(current), "snapshot_name", "left").join(loaded, "snapshot_name", "left")
+     .where(~F.col("digest").eqNullSafe(F.col("loaded"))).select("snapshot_name").write.parquet(f"{working}/outdated"))
+    outdated = spark.read.schema("snapshot_name string").parquet(f"{working}/outdated")
+    if not outdated.isEmpty():
+        kept = rows_without(table, outdated, "snapshot_name")
+        reloaded = sinks.matching(rows_within(current, outdated, "snapshot_name").select(*FORECAST_ROW_COLUMNS), table)
+        table = sinks.replace_table(kept.unionByName(reloaded), target, fmt, sinks.layout_of(table))
+    return table.select(*FORECAST_ROW_COLUMNS)
+
+
+def archive_snapshot_files(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Copy every stored file unchanged into an archive by fetch date, many files
+    of the store in each of its own, and return size and digest of what it holds.
+
+    The archive is a store table under ``archive_root``, which can serve as the
+    data folder of any job on snapshots. Archiving again adds only files that are
+    new or were written again. Content that differs from the store's is an error.
+    """
+    archive_root = archive_root or fresh_folder(spark, "archive")
+    archive = f"{archive_root.rstrip('/')}/{STORE}.parquet"
+    files = read_store(spark, data_dir).select(*STORE_SCHEMA.names).withColumn("fetch_date", name_fetch_date("snapshot_name"))
+    version = ["path", "modification_time", "length"]
+    pending = files
+    if sinks.table_exists(spark, archive):
+        archived = spark.read.schema(files.schema).parquet(archive)
+        same = [files[c].eqNullSafe(archived[c]) for c in version]
+        paths = fresh_folder(spark, "archive-paths")
+        files.select(*version).join(archived.select(*version), same, "left_anti").select("path").write.parquet(paths)
+        pending = rows_within(files, spark.read.schema("path string").parquet(paths), "path")
+    if not pending.isEmpty():
+        sinks.upsert_by_date(pending, archive, "path")
+
+    def digests(rows: DataFrame) -> DataFrame:
+        return rows.select("path", "snapshot_name", "modification_time", "fetch_date",
+                           F.octet_length("content").cast("bigint").alias("content_bytes"),
+                           F.sha2("content", 256).alias("content_sha256"))
+
+    held = digests(spark.read.schema(files.schema).parquet(archive))
+    if not digests(files).exceptAll(held).isEmpty():
+        raise OSError(f"{archive} differs from the store")
+    return held
+
+
 def backfill_forecast_table(spark: SparkSession, data_dir: str, target: str | None = None,
                             fmt: str = "parquet") -> DataFrame:
     """Rebuild the table from all current snapshots, partitioned by UTC

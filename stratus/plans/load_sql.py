@@ -20,6 +20,12 @@ STORED_DOCUMENTS = f"""stored AS (
 
 EXTRACT_AND_STORE = f"WITH {STORED_DOCUMENTS} SELECT * FROM stored"
 
+ARCHIVE_SNAPSHOT_FILES = r"""SELECT path, snapshot_name, modification_time,
+  CAST(try_strptime(regexp_extract(snapshot_name,
+    '(?s)^raw_weather_(.*)_(\d{4}-\d{2}-\d{2}_\d{6})\.json$', 2), '%Y-%m-%d_%H%M%S') AS DATE) AS fetch_date,
+  CAST(strlen(content) AS BIGINT) AS content_bytes, sha256(content) AS content_sha256
+FROM forecast_snapshots"""
+
 TRANSFORM_LATEST_SNAPSHOT = """WITH chosen AS (
   SELECT * FROM forecast_snapshots ORDER BY modification_time DESC, path LIMIT 1),
 """ + flattened_rows_from("chosen") + """

@@ -283,24 +283,30 @@ def store_rows(docs: DataFrame) -> DataFrame:
         name_fetch_date("snapshot_name").alias("fetch_date"))
 
 
-def upsert_store_rows(docs: DataFrame, store_table: str) -> None:
-    """Store documents in a Parquet store table partitioned by the UTC fetch date
-    of their names, the scalable alternative to one folder per name.
+def upsert_by_date(rows: DataFrame, table: str, key: str) -> None:
+    """Add ``rows``, one per ``key``, to a Parquet table partitioned by their
+    ``fetch_date``. A key keeps its date for good.
 
-    ``docs`` holds one row per name. Documents with new names are appended. If
-    some replace a stored one, the fetch dates of ``docs`` are written anew
-    without the replaced rows; other dates keep their files.
+    Rows with new keys are appended. If some replace a stored row, the fetch dates
+    of ``rows`` are written anew without the replaced ones; other dates keep their
+    files.
     """
-    spark, rows = docs.sparkSession, store_rows(docs)
-    if table_exists(spark, store_table):
-        stored = spark.read.schema(rows.schema).parquet(store_table)
-        names = rows.select("snapshot_name", "fetch_date")
+    spark = rows.sparkSession
+    if table_exists(spark, table):
+        stored = spark.read.schema(rows.schema).parquet(table)
         # one value a day
-        dates = [row[0] for row in names.select("fetch_date").distinct().collect()]
+        dates = [row[0] for row in rows.select("fetch_date").distinct().collect()]
         touched = stored.where(F.col("fetch_date").isin([d for d in dates if d is not None])
                                | (F.col("fetch_date").isNull() & F.lit(None in dates)))
-        if not touched.select("snapshot_name").join(names, "snapshot_name", "left_semi").isEmpty():
-            others = touched.join(names.select("snapshot_name"), "snapshot_name", "left_anti")
-            overwrite_partitions(others.unionByName(rows), store_table, ["fetch_date"])
+        if not touched.select(key).join(rows.select(key), key, "left_semi").isEmpty():
+            others = touched.join(rows.select(key), key, "left_anti")
+            overwrite_partitions(others.unionByName(rows), table, ["fetch_date"])
             return
-    append_table(rows, store_table, partition_by=["fetch_date"])
+    append_table(rows, table, partition_by=["fetch_date"])
+
+
+def upsert_store_rows(docs: DataFrame, store_table: str) -> None:
+    """Store documents, one per name, in a Parquet store table partitioned by the
+    UTC fetch date of their names, the scalable alternative to one folder per
+    name. A document replaces an earlier one of its name."""
+    upsert_by_date(store_rows(docs), store_table, "snapshot_name")

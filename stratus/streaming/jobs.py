@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.documents import is_usable_response
-from stratus.functions.naming import name_fetch_date
+from stratus.functions.naming import name_fetch_date, snapshot_name
 from stratus.operators import dedupe, flatten, store as st
 from pyspark.sql import types as T
 
@@ -86,19 +86,56 @@ def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> None:
     another load stores the table in its own layout, the batches in it are
     logged, and a replay of these adds nothing.
     """
+    def rows(batch: DataFrame) -> DataFrame:
+        named = batch.where(F.col("snapshot_name").isNotNull())
+        return flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True, keep=["path"])
+
+    _append_stream(stream, target, checkpoint, rows, "ingest_incremental")
+
+
+def _append_stream(stream: DataFrame, target: str, checkpoint: str, rows, name: str) -> None:
+    """Write ``rows(batch)`` of every batch to its own partition of ``target``."""
     spark = stream.sparkSession
     sinks.ensure_layout(spark, target, ["batch_id"], columns={"path": "string"})
 
     def handle(batch: DataFrame, number: int, stream_id: str) -> None:
-        name = f"{stream_id}-{number}"
-        if sinks.is_remembered(spark, target, name):
-            return
-        named = batch.where(F.col("snapshot_name").isNotNull())
-        rows = flatten.flatten_forecasts(flatten.parse_store(named), first_per_time=True,
-                                         keep=["path"])
-        sinks.overwrite_partitions(rows.withColumn("batch_id", F.lit(name)), target, ["batch_id"])
+        batch_id = f"{stream_id}-{number}"
+        if not sinks.is_remembered(spark, target, batch_id):
+            sinks.overwrite_partitions(rows(batch).withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+
+    _run(stream, checkpoint, handle, name)
+
 
-    _run(stream, checkpoint, handle, "ingest_incremental")
+def ingest_responses(responses: DataFrame, target: str, checkpoint: str) -> None:
+    """Append the rows of each new usable fetch response to ``target``, beside
+    whatever ``ingest_incremental`` and other loads put there.
+
+    A response that was logged twice, equal in all columns, counts once, however
+    far apart its copies arrive: the stream's state keeps a digest of each.
+    """
+    # times as microseconds: JSON would cut them to milliseconds
+    whole = F.to_json(F.struct("city", F.unix_micros("fetched_at").alias("fetched_at"), "status", "payload", "error"))
+    usable = responses.where(is_usable_response("status", "payload") & F.col("city").isNotNull())
+    once = usable.withColumn("digest", F.sha2(whole, 256)).dropDuplicates(["digest"])
+    documents = once.select(snapshot_name("city", "fetched_at").alias("snapshot_name"), "fetched_at", "payload",
+                            F.lit(None).cast("string").alias("path"))
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return flatten.flatten_forecasts(flatten.parse_store(batch, "payload"), first_per_time=True,
+                                         keep=["path"], fetched_at_from_name=False)
+
+    _append_stream(documents, target, checkpoint, rows, "ingest_responses")
+
+
+def ingest_files_and_responses(spark: SparkSession, data_dir: str, target: str, work: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream new stored files and new fetch responses into one forecast table and
+    return its rows. ``work`` keeps the progress of both streams between runs."""
+    ingest_incremental(stream_table(spark, data_dir, STORE, STORE_SCHEMA, max_files_per_trigger),
+                       target, f"{work}/files")
+    ingest_responses(stream_table(spark, data_dir, RESPONSES, RESPONSE_SCHEMA, max_files_per_trigger),
+                     target, f"{work}/responses")
+    return read_ingested(spark, target).drop("path")
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
