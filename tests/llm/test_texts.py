@@ -191,3 +191,19 @@ def test_classifiers_on_held_out_rows(spark, data_root, empty):
     assert [r.quality_score for r in quality.score_quality(odd, weights).take(2)] == [0, 0]
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(odd, network).collect())
     assert quality.score_quality(empty, quality.fit_quality(empty)).count() == 0
+
+
+def test_every_labelled_document_teaches_toxicity(spark):
+    """Each rare insult is in ten of many toxic documents. All words are made up for the test."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("bcdfghjklmnpqrstvwxz") + draw.choice("aeiou") for _ in range(4))
+    common, rare = [word() for _ in range(50)], [[word() for _ in range(600)] for _ in range(2)]
+    text = lambda own: " ".join([*draw.choices(common, k=6), own, *draw.choices(common, k=6)])
+    rows = [(toxic, text(own)) for toxic in (0, 1) for own in rare[toxic] * 10]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (toxic, _) in enumerate(rows)], "doc_id int, toxic int")
+    new = spark.createDataFrame([(toxic, text(own)) for toxic in (0, 1) for own in rare[toxic]], "toxic int, text string")
+    scored = toxicity.score_toxicity(new, toxicity.fit_toxicity(docs, labels))
+    right = {r.toxic: r.n for r in scored.where((F.col("toxicity") >= 0.7) == (F.col("toxic") == 1)).groupBy("toxic").agg(
+        F.count("*").alias("n")).collect()}
+    assert min(right.get(0, 0), right.get(1, 0)) >= 0.97 * 600, right
