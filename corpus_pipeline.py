@@ -44,8 +44,9 @@ def stage(work: Stage) -> Stage:
 def apart(docs: DataFrame) -> DataFrame:
     """The columns that operators use, with all others in the struct ``others``,
     where their names can't clash with those that operators add."""
+    used = [name for name in USED if name in docs.columns]
     others = [F.col(f"`{name}`") for name in docs.columns if name not in USED]
-    return docs.select(*USED, F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+    return docs.select(*used, F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
 
 
 def together(rows: DataFrame, docs: DataFrame) -> DataFrame:
