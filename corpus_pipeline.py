@@ -19,7 +19,7 @@ from stratus.llm.mixing import mix_sources, repeated
 from stratus.llm.packing import packed_ids
 from stratus.llm.personal_data import mask_personal_data
 from stratus.llm.quality import fit_quality, score_quality
-from stratus.llm.tables import delete_tables, noted_tables, written
+from stratus.llm.tables import BATCH_BYTES, delete_tables, limit_batches, noted_tables, written
 from stratus.llm.text_duplicates import link_texts
 from stratus.operators.membership import rows_without
 from stratus.session import fresh_folder
@@ -32,10 +32,14 @@ working_tables: list[str] = []
 
 
 def stage(work: Stage) -> Stage:
-    """A stage whose working tables last until the next stage begins."""
+    """A stage whose working tables last until the next stage begins.
+
+    Its result is computed later, so the limit of batches stays in the session.
+    """
     @wraps(work)
     def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         delete_tables(spark, working_tables)
+        limit_batches(spark)
         with noted_tables(working_tables):
             return work(spark, docs, sf_dir)
     return run
@@ -107,9 +111,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    own_limit = spark.conf.get(BATCH_BYTES, None)
     for name, work in STAGES:
         path = fresh_folder(spark, name.replace(" ", "-"))
         work(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     delete_tables(spark, working_tables)
+    if own_limit is None:
+        spark.conf.unset(BATCH_BYTES)
     return docs

@@ -13,7 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +42,26 @@ class TextTokenizer:
     order of its merges. A text can be cut before every single space without
     changing its ids, so each word's ids are computed once and remembered.
     Texts with other white space are encoded whole, and those that may hold
-    special tokens by the file's own tokenizer.
+    special tokens by the file's own tokenizer, which is loaded for the first of them.
     """
 
     def __init__(self, path: str, remembered: int = 300_000):
         import tiktoken
-        from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): rank for token, rank in vocabulary.items()
                  if not token.startswith("<|")}
-        self.exact = Tokenizer.from_file(path)
+        self.path = path
         self.encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.words: dict[str, bytes] = {}
         self.remembered = remembered
 
+    @cached_property
+    def exact(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.path)
+
     def ids(self, text: str) -> bytes:
         if "<|" in text:
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.llm.packing import TextTokenizer
+
 PROSE = ("The river was low that year, and the boats lay on the sand until the rain came in from the hills. "
          "People said that it had been worse before, but nobody could tell when, and so they waited.")
 #: Names that operators use for their own columns.
@@ -46,6 +51,23 @@ def test_masking_updates_the_length(spark, docs):
         assert row.text is None or row.n_chars == len(row.text)
 
 
+def test_long_texts_reach_workers_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    monkeypatch.setattr(corpus_pipeline, "packed_ids", lambda docs, path: docs.mapInArrow(sizes, "size long"))
+    docs = spark.range(0, 600, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"))
+    found = [r["size"] for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()]
+    assert sum(found) >= 600 * 50_000 and max(found) < 5_000_000
+
+
+def test_second_tokenizer_is_loaded_for_special_tokens_only():
+    words = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert words.ids("plain words") and "exact" not in vars(words)
+    assert words.ids("<|endoftext|>") and "exact" in vars(words)
+
+
 def test_run_returns_packed_sequences(spark, data_root):
     rows = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
